@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import accounts, entities, ranking
+from postlens.operators import accounts, catalog, compare, entities, ranking, summary
 from postlens.sources.tables import read_table
 
 # Parameters used when a job is run over a stored archive without arguments.
 DEFAULT_TAG = "vorlux"
+REPORT_AS_OF = "2026-07-01T00:00:00Z"
+CATALOG_CUT = "2026-06-19T00:00:00Z"
+DEFAULT_VIEWER = "pale_archivist"
+DEFAULT_SITE = "http://localhost"
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -131,3 +135,49 @@ def top_follow_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def count_retweets(spark: SparkSession, root: str) -> DataFrame:
     return ranking.count_retweets(_posts(spark, root))
+
+
+# --- comparisons and summaries -----------------------------------------------------
+
+
+def compare_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return compare.compare_hashtags(
+        _posts(spark, root), read_table(spark, root, "searches"), read_table(spark, root, "compare_requests")
+    )
+
+
+def dataset_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return compare.dataset_overlap(_posts(spark, root))
+
+
+def dataset_summary(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+    return summary.dataset_summary(_posts(spark, root), read_table(spark, root, "searches"), as_of)
+
+
+def hourly_post_volume(spark: SparkSession, root: str) -> DataFrame:
+    return summary.hourly_post_volume(_posts(spark, root))
+
+
+# --- catalog -----------------------------------------------------------------------
+
+
+def catalog_state(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.catalog_state(read_table(spark, root, "catalog_changes"))
+
+
+def catalog_apply_changes(spark: SparkSession, root: str, cut: str = CATALOG_CUT) -> DataFrame:
+    return catalog.catalog_apply_changes(
+        read_table(spark, root, "searches"), read_table(spark, root, "catalog_changes"), cut
+    )
+
+
+def visible_datasets(spark: SparkSession, root: str, viewer: str | None = DEFAULT_VIEWER) -> DataFrame:
+    return catalog.visible_datasets(read_table(spark, root, "searches"), viewer)
+
+
+def published_feed(spark: SparkSession, root: str, site: str = DEFAULT_SITE) -> DataFrame:
+    return catalog.published_feed(read_table(spark, root, "searches"), site)
+
+
+def search_progress(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.search_progress(read_table(spark, root, "catalog_changes"))
