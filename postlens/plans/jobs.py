@@ -9,7 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators import accounts, catalog, compare, entities, ranking, summary
+from postlens.operators import (
+    accounts,
+    catalog,
+    communities,
+    compare,
+    entities,
+    export,
+    photos,
+    ranking,
+    sampling,
+    similarity,
+    summary,
+)
 from postlens.sources.tables import read_table
 
 # Parameters used when a job is run over a stored archive without arguments.
@@ -181,3 +193,84 @@ def published_feed(spark: SparkSession, root: str, site: str = DEFAULT_SITE) ->
 
 def search_progress(spark: SparkSession, root: str) -> DataFrame:
     return catalog.search_progress(read_table(spark, root, "catalog_changes"))
+
+
+# --- exports and samples -----------------------------------------------------------
+
+
+def posts_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return export.posts_csv_export(_posts(spark, root))
+
+
+def export_post_json(spark: SparkSession, root: str) -> DataFrame:
+    return export.export_post_json(_posts(spark, root))
+
+
+def extract_post_ids(spark: SparkSession, root: str) -> DataFrame:
+    return export.extract_post_ids(_posts(spark, root))
+
+
+def resample_posts(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.resample_posts(_posts(spark, root), read_table(spark, root, "sample_requests"))
+
+
+def sample_draws(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.sample_draws(_posts(spark, root), read_table(spark, root, "searches"))
+
+
+# --- photos and near-duplicates ------------------------------------------------------
+
+
+def _fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "fingerprints")
+
+
+def image_matches(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.image_matches(_fingerprints(spark, root))
+
+
+def approx_image_matches(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.approx_image_matches(_fingerprints(spark, root))
+
+
+def image_groups(spark: SparkSession, root: str) -> DataFrame:
+    return photos.image_groups(_fingerprints(spark, root))
+
+
+def image_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    return photos.image_group_stats(photos.image_groups(_fingerprints(spark, root)), _posts(spark, root))
+
+
+def photo_matches(spark: SparkSession, root: str) -> DataFrame:
+    return photos.photo_matches(photos.image_groups(_fingerprints(spark, root)))
+
+
+def top_image_groups(spark: SparkSession, root: str) -> DataFrame:
+    return photos.top_image_groups(image_group_stats(spark, root))
+
+
+def fetch_media_checksums(spark: SparkSession, root: str) -> DataFrame:
+    return photos.fetch_media_checksums(_posts(spark, root), read_table(spark, root, "media_files"))
+
+
+def missing_media(spark: SparkSession, root: str) -> DataFrame:
+    return photos.missing_media(_posts(spark, root), read_table(spark, root, "media_files"))
+
+
+# --- networks ------------------------------------------------------------------------
+
+
+def mention_components(spark: SparkSession, root: str) -> DataFrame:
+    return communities.mention_components(_posts(spark, root))
+
+
+def mention_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return communities.mention_pagerank(_posts(spark, root))
+
+
+def hashtag_label_propagation(spark: SparkSession, root: str) -> DataFrame:
+    return communities.hashtag_label_propagation(_posts(spark, root))
+
+
+def hashtag_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return communities.hashtag_topic_clusters(_posts(spark, root))
