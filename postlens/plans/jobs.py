@@ -16,7 +16,9 @@ from postlens.operators import (
     compare,
     entities,
     export,
+    ingest,
     photos,
+    search,
     ranking,
     sampling,
     similarity,
@@ -274,3 +276,24 @@ def hashtag_label_propagation(spark: SparkSession, root: str) -> DataFrame:
 
 def hashtag_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     return communities.hashtag_topic_clusters(_posts(spark, root))
+
+
+# --- deliveries and search collection -----------------------------------------------
+
+
+def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.quarantine_report(
+        read_table(spark, root, "post_lines"), read_table(spark, root, "searches")
+    )
+
+
+def refresh_counts_after_delivery(spark: SparkSession, root: str) -> DataFrame:
+    posts = _posts(spark, root)
+    delivered = ingest.ingest_post_files(
+        read_table(spark, root, "post_lines"), read_table(spark, root, "searches")
+    )
+    return ingest.refresh_counts_after_delivery(entities.count_hashtags(posts), delivered)
+
+
+def collect_search_datasets(spark: SparkSession, root: str) -> DataFrame:
+    return search.collect_search_datasets(_posts(spark, root), read_table(spark, root, "searches"))
