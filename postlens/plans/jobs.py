@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.operators import (
     accounts,
     catalog,
+    classify,
     communities,
     compare,
     entities,
@@ -22,6 +23,7 @@ from postlens.operators import (
     ranking,
     sampling,
     similarity,
+    sketches,
     summary,
 )
 from postlens.sources.tables import read_table
@@ -297,3 +299,26 @@ def refresh_counts_after_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 def collect_search_datasets(spark: SparkSession, root: str) -> DataFrame:
     return search.collect_search_datasets(_posts(spark, root), read_table(spark, root, "searches"))
+
+
+# --- approximate statistics and classifiers -----------------------------------------
+
+
+def approx_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_authors(_posts(spark, root))
+
+
+def approx_heavy_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_heavy_hashtags(_posts(spark, root))
+
+
+def approx_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_follower_quantiles(_posts(spark, root))
+
+
+def lang_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return classify.lang_classifier(_posts(spark, root))
+
+
+def sensitive_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return classify.sensitive_classifier(_posts(spark, root))
