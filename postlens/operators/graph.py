@@ -92,8 +92,9 @@ def connected_components(
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-12,
-    max_rounds: int = 200,
+    tol: float = 1e-10,
+    max_rounds: int = 300,
+    check_every: int = 5,
 ) -> DataFrame:
     """Stationary weighted PageRank per search: (dataset_id, node, rank), ranks sum to 1.
 
@@ -115,43 +116,51 @@ def pagerank(
     has_out = out_w.select(G, F.col("src").alias("node"), F.lit(True).alias("has_out"))
     nodes = nodes.join(sizes, G).join(has_out, [G, "node"], "left").checkpoint()
     ranks = nodes.select(G, "node", (F.lit(1.0) / F.col("n")).alias("rank")).checkpoint()
-    for _ in range(max_rounds):
-        contrib = (
-            links.join(ranks.select(G, F.col("node").alias("src"), "rank"), [G, "src"])
-            .groupBy(G, F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        dangling = (
-            ranks.join(nodes.where(F.col("has_out").isNull()).select(G, "node"), [G, "node"])
-            .groupBy(G)
-            .agg(F.sum("rank").alias("d"))
-        )
-        new = (
-            nodes.join(contrib, [G, "node"], "left")
-            .join(dangling, G, "left")
-            .select(
-                G,
-                "node",
-                (
-                    F.lit(1.0 - damping) / F.col("n")
-                    + F.lit(damping)
-                    * (F.coalesce("c", F.lit(0.0)) + F.coalesce("d", F.lit(0.0)) / F.col("n"))
-                ).alias("rank"),
-            )
-            .checkpoint()
-        )
+    # Each round reads the previous ranks twice (links and dangling mass), so it
+    # must start from stored ranks: a chain of lazy rounds would double the plan
+    # per round. Convergence is checked every few rounds.
+    for done in range(1, max_rounds + 1):
+        prev = ranks
+        ranks = _pagerank_round(prev, links, nodes, damping).checkpoint()
+        if done % check_every:
+            continue
         delta = (
-            new.alias("a")
-            .join(ranks.alias("b"), [G, "node"])
+            ranks.alias("a")
+            .join(prev.alias("b"), [G, "node"])
             .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
             .first()["d"]
         )
-        ranks = new
         if delta is None or delta < tol:
             return ranks
     raise NotConverged(f"pagerank did not reach tolerance {tol} in {max_rounds} rounds")
 
 
+def _pagerank_round(ranks: DataFrame, links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    contrib = (
+        links.join(ranks.select(G, F.col("node").alias("src"), "rank"), [G, "src"])
+        .groupBy(G, F.col("dst").alias("node"))
+        .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+    )
+    dangling = (
+        ranks.join(nodes.where(F.col("has_out").isNull()).select(G, "node"), [G, "node"])
+        .groupBy(G)
+        .agg(F.sum("rank").alias("d"))
+    )
+    return (
+        nodes.join(contrib, [G, "node"], "left")
+        .join(dangling, G, "left")
+        .select(
+            G,
+            "node",
+            (
+                F.lit(1.0 - damping) / F.col("n")
+                + F.lit(damping)
+                * (F.coalesce("c", F.lit(0.0)) + F.coalesce("d", F.lit(0.0)) / F.col("n"))
+            ).alias("rank"),
+        )
+    )
+
+
 def _majority(votes: DataFrame, key: str) -> DataFrame:
     """For each (dataset_id, key) the label with the most votes, ties to the smallest."""
     best = Window.partitionBy(G, key).orderBy(F.col("votes").desc(), F.col("label"))

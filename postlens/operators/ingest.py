@@ -74,19 +74,27 @@ def quarantine_report(post_lines: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def ingest_post_files(post_lines: DataFrame, searches: DataFrame) -> DataFrame:
+def ingest_post_files(
+    post_lines: DataFrame, searches: DataFrame, keep_source: bool = False
+) -> DataFrame:
     """Posts delivered for known searches, in the stored posts layout.
 
     ``dataset_id`` is the search named by the file's folder and ``seq`` the
-    line number; each (path, line_no) is taken at its earliest arrival.
+    line number; each (path, line_no) is taken at its earliest arrival. With
+    ``keep_source`` the file path and arrival time are kept as well.
     """
     ok = classify_lines(post_lines, searches).where(F.col("outcome") == "post")
+    source = [F.col("path"), F.col("arrived_at")] if keep_source else []
     parsed = ok.select(
         F.col("search_id").alias("dataset_id"),
         F.col("line_no").alias("seq"),
+        *source,
         F.from_json("body", schema.POST_FIELDS).alias("p"),
     )
-    return parsed.select("dataset_id", "seq", *[F.col(f"p.{c}").alias(c) for c in schema.POST_FIELD_NAMES])
+    kept = ["path", "arrived_at"] if keep_source else []
+    return parsed.select(
+        "dataset_id", "seq", *kept, *[F.col(f"p.{c}").alias(c) for c in schema.POST_FIELD_NAMES]
+    )
 
 
 def replaced_searches(delivered: DataFrame) -> DataFrame:

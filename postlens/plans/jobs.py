@@ -17,6 +17,7 @@ from postlens.operators import (
     compare,
     entities,
     export,
+    images,
     ingest,
     photos,
     search,
@@ -27,6 +28,7 @@ from postlens.operators import (
     summary,
 )
 from postlens.sources.tables import read_table
+from postlens.streaming import streams
 
 # Parameters used when a job is run over a stored archive without arguments.
 DEFAULT_TAG = "vorlux"
@@ -322,3 +324,60 @@ def lang_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def sensitive_classifier(spark: SparkSession, root: str) -> DataFrame:
     return classify.sensitive_classifier(_posts(spark, root))
+
+
+# --- stored photo files ---------------------------------------------------------------
+
+
+def image_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return images.image_inventory(read_table(spark, root, "media_files"))
+
+
+def image_hashes(spark: SparkSession, root: str) -> DataFrame:
+    return images.image_hashes(read_table(spark, root, "media_files"))
+
+
+def match_media(spark: SparkSession, root: str) -> DataFrame:
+    return photos.match_media(_posts(spark, root), read_table(spark, root, "media_files"))
+
+
+# --- streams -----------------------------------------------------------------------------
+# Each job replays a stored table as a stream: the table is staged as a series
+# of files in a fresh run folder, consumed with an available-now trigger, and
+# the published result table is returned.
+
+STREAM_BATCHES = 6
+
+
+def _replay(spark: SparkSession, root: str, table: str, purpose: str, order: str | None = None):
+    run = streams.new_run_folder(spark, purpose)
+    df = read_table(spark, root, table)
+    streams.stage_batches(df, f"{run}/input", STREAM_BATCHES, order)
+    return run, df.schema
+
+
+def stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    run, schema = _replay(spark, root, "posts", "stream_hashtag_counts")
+    return streams.run_entity_counts(spark, f"{run}/input", run, "hashtag", schema)
+
+
+def stream_mention_counts(spark: SparkSession, root: str) -> DataFrame:
+    run, schema = _replay(spark, root, "posts", "stream_mention_counts")
+    return streams.run_entity_counts(spark, f"{run}/input", run, "mention", schema)
+
+
+def stream_top_retweets(spark: SparkSession, root: str) -> DataFrame:
+    run, schema = _replay(spark, root, "posts", "stream_top_retweets")
+    return streams.run_top_retweets(spark, f"{run}/input", run, schema)
+
+
+def stream_catalog_state(spark: SparkSession, root: str) -> DataFrame:
+    run, schema = _replay(spark, root, "catalog_changes", "stream_catalog_state")
+    return streams.run_catalog_state(spark, f"{run}/input", run, schema)
+
+
+def stream_hourly_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    run, schema = _replay(spark, root, "post_lines", "stream_hourly_hashtags", order="arrived_at")
+    return streams.run_hourly_hashtags(
+        spark, f"{run}/input", read_table(spark, root, "searches"), run, schema
+    )

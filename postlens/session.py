@@ -62,3 +62,16 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return the shared root."""
     return _checkpoint_root(spark)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code to Python workers inside the task closures.
+
+    Functions of the named module are pickled by value, so executors need not
+    have this package installed to run its pandas UDFs.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
