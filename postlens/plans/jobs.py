@@ -27,6 +27,7 @@ from postlens.operators import (
     sketches,
     summary,
 )
+from postlens.plans import report
 from postlens.sources.tables import read_table
 from postlens.streaming import streams
 
@@ -381,3 +382,34 @@ def stream_hourly_hashtags(spark: SparkSession, root: str) -> DataFrame:
     return streams.run_hourly_hashtags(
         spark, f"{run}/input", read_table(spark, root, "searches"), run, schema
     )
+
+
+# --- whole reports -------------------------------------------------------------------
+
+
+def run_full_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every standard result of every search; returns rows per search and result."""
+    results = report.full_report(
+        _posts(spark, root), read_table(spark, root, "searches"), _fingerprints(spark, root), REPORT_AS_OF
+    )
+    return report.report_sizes(results)
+
+
+def export_bundle_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Write every search's report files to a fresh folder and list the shareable ones."""
+    out = streams.new_run_folder(spark, "report")
+    results = report.full_report(
+        _posts(spark, root), read_table(spark, root, "searches"), _fingerprints(spark, root), REPORT_AS_OF
+    )
+    report.write_report(results, out)
+    return report.bundle_manifest(spark, out)
+
+
+def summary_page_data(spark: SparkSession, root: str) -> DataFrame:
+    return report.summary_page_data(
+        _posts(spark, root), read_table(spark, root, "searches"), _fingerprints(spark, root)
+    )
+
+
+def populate_search_index(spark: SparkSession, root: str) -> DataFrame:
+    return report.search_index(_posts(spark, root), _fingerprints(spark, root))
