@@ -28,40 +28,41 @@ def author():
 # --- unnested occurrences -------------------------------------------------------
 
 
-def hashtag_occurrences(posts: DataFrame, dedupe: bool = True) -> DataFrame:
-    """(dataset_id, seq, post_id, user, tag) per hashtag entry with non-null text."""
-    src = lines(posts) if dedupe else posts
+def _context(context: bool) -> list:
+    return [F.col("id").alias("post_id"), author().alias("user")] if context else []
+
+
+def hashtag_occurrences(posts: DataFrame, dedupe: bool = True, context: bool = True) -> DataFrame:
+    """(dataset_id, seq, post_id, user, tag, hashtag) per hashtag entry with non-null text.
+
+    ``context=False`` leaves out post_id and user, so de-duplicating lines
+    shuffles only the tags.
+    """
+    cols = [*_context(context), F.col("entities.hashtags.text").alias("tags")]
+    src = lines(posts, *cols) if dedupe else posts.select("dataset_id", "seq", *cols)
+    keep = ["post_id", "user"] if context else []
     return (
-        src.select(
-            "dataset_id",
-            "seq",
-            F.col("id").alias("post_id"),
-            author().alias("user"),
-            F.explode("entities.hashtags.text").alias("tag"),
-        )
+        src.select("dataset_id", "seq", *keep, F.explode("tags").alias("tag"))
         .where(F.col("tag").isNotNull())
         .withColumn("hashtag", F.lower("tag"))
     )
 
 
-def mention_occurrences(posts: DataFrame, dedupe: bool = True) -> DataFrame:
+def mention_occurrences(posts: DataFrame, dedupe: bool = True, context: bool = True) -> DataFrame:
     """(dataset_id, seq, post_id, user, mentioned) per mention with non-null name."""
-    src = lines(posts) if dedupe else posts
+    cols = [*_context(context), F.col("entities.user_mentions.screen_name").alias("names")]
+    src = lines(posts, *cols) if dedupe else posts.select("dataset_id", "seq", *cols)
+    keep = ["post_id", "user"] if context else []
     return src.select(
-        "dataset_id",
-        "seq",
-        F.col("id").alias("post_id"),
-        author().alias("user"),
-        F.explode("entities.user_mentions.screen_name").alias("mentioned"),
+        "dataset_id", "seq", *keep, F.explode("names").alias("mentioned")
     ).where(F.col("mentioned").isNotNull())
 
 
 def url_occurrences(posts: DataFrame, dedupe: bool = True) -> DataFrame:
     """(dataset_id, url) per URL entry with non-null expanded_url."""
-    src = lines(posts) if dedupe else posts
-    return src.select(
-        "dataset_id", F.explode("entities.urls.expanded_url").alias("url")
-    ).where(F.col("url").isNotNull())
+    cols = [F.col("entities.urls.expanded_url").alias("urls")]
+    src = lines(posts, *cols) if dedupe else posts.select("dataset_id", "seq", *cols)
+    return src.select("dataset_id", F.explode("urls").alias("url")).where(F.col("url").isNotNull())
 
 
 def photo_refs(posts: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -70,13 +71,14 @@ def photo_refs(posts: DataFrame, dedupe: bool = True) -> DataFrame:
     Photo entries are media entries whose type is exactly 'photo' with a
     non-null ``media_url``; a null media list has none.
     """
-    src = lines(posts) if dedupe else posts
     media = F.arrays_zip(
         F.col("entities.media.type").alias("type"),
         F.col("entities.media.media_url").alias("media_url"),
     )
+    cols = [F.col("id").alias("post_id"), media.alias("media")]
+    src = lines(posts, *cols) if dedupe else posts.select("dataset_id", "seq", *cols)
     return (
-        src.select("dataset_id", "seq", F.col("id").alias("post_id"), F.explode(media).alias("m"))
+        src.select("dataset_id", "seq", "post_id", F.explode("media").alias("m"))
         .where((F.col("m.type") == "photo") & F.col("m.media_url").isNotNull())
         .select(
             "dataset_id",
@@ -94,7 +96,7 @@ def photo_refs(posts: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def count_hashtags(posts: DataFrame) -> DataFrame:
     """Occurrences per lower-cased hashtag: (dataset_id, hashtag, count)."""
-    return hashtag_occurrences(posts).groupBy("dataset_id", "hashtag").agg(
+    return hashtag_occurrences(posts, context=False).groupBy("dataset_id", "hashtag").agg(
         F.count(F.lit(1)).alias("count")
     )
 
@@ -102,7 +104,7 @@ def count_hashtags(posts: DataFrame) -> DataFrame:
 def count_mentions(posts: DataFrame) -> DataFrame:
     """Occurrences per lower-cased mentioned account: (dataset_id, screen_name, count)."""
     return (
-        mention_occurrences(posts)
+        mention_occurrences(posts, context=False)
         .groupBy("dataset_id", F.lower("mentioned").alias("screen_name"))
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from postlens.session import ensure_checkpoint_dir
 
 
-def lines(posts: DataFrame) -> DataFrame:
+def lines(posts: DataFrame, *cols: Column | str) -> DataFrame:
     """One row per collected line: drop exact copies sharing (dataset_id, seq).
 
-    Column pruning passes through the de-duplication, so a caller that then
-    selects two fields only shuffles those fields.
+    With ``cols`` the line is first projected to (dataset_id, seq, *cols) and the
+    copies, identical rows by the table's promise, are removed with a hash
+    distinct, so only the projected (and nested-pruned) fields are scanned and
+    shuffled, with map-side de-duplication. Without ``cols`` whole rows are
+    de-duplicated the same way.
     """
-    return posts.dropDuplicates(["dataset_id", "seq"])
+    if cols:
+        return posts.select("dataset_id", "seq", *cols).distinct()
+    return posts.distinct()
 
 
 def dense_position(
