@@ -94,7 +94,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 300,
-    check_every: int = 5,
+    rounds_per_job: int = 3,
 ) -> DataFrame:
     """Stationary weighted PageRank per search: (dataset_id, node, rank), ranks sum to 1.
 
@@ -116,14 +116,17 @@ def pagerank(
     has_out = out_w.select(G, F.col("src").alias("node"), F.lit(True).alias("has_out"))
     nodes = nodes.join(sizes, G).join(has_out, [G, "node"], "left").checkpoint()
     ranks = nodes.select(G, "node", (F.lit(1.0) / F.col("n")).alias("rank")).checkpoint()
-    # Each round reads the previous ranks twice (links and dangling mass), so it
-    # must start from stored ranks: a chain of lazy rounds would double the plan
-    # per round. Convergence is checked every few rounds.
-    for done in range(1, max_rounds + 1):
+    # Each round reads the previous ranks twice (links and dangling mass), so a
+    # chain of lazy rounds doubles the plan per round. A few rounds are chained
+    # (identical subplans share their shuffles) and then stored; convergence is
+    # checked on the stored ranks.
+    done = 0
+    while done < max_rounds:
         prev = ranks
-        ranks = _pagerank_round(prev, links, nodes, damping).checkpoint()
-        if done % check_every:
-            continue
+        for _ in range(rounds_per_job):
+            ranks = _pagerank_round(ranks, links, nodes, damping)
+        ranks = ranks.checkpoint()
+        done += rounds_per_job
         delta = (
             ranks.alias("a")
             .join(prev.alias("b"), [G, "node"])
