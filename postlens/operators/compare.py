@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.entities import COUNT_HASHTAGS_SQL, count_hashtags
+from postlens.operators.ordering import dense_position
 
 
 def request_datasets(requests: DataFrame, searches: DataFrame) -> DataFrame:
@@ -54,12 +55,11 @@ def compare_hashtags(posts: DataFrame, searches: DataFrame, requests: DataFrame)
         .cast("long")
         .alias("base_count")
     )
-    ranked = tags.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("request_id").orderBy(F.col("base_count").desc(), F.col("hashtag"))
-        ).cast("int"),
-    )
+    # A request naming a large search has many tags; number them without
+    # sorting a request inside one task.
+    ranked = dense_position(
+        tags, ["request_id"], [F.col("base_count").desc(), F.col("hashtag")], "position"
+    ).select("request_id", "hashtag", "base_count", (F.col("position") + 1).cast("int").alias("rank"))
     grid = ranked.join(ds.select("request_id", "dataset_id"), "request_id")
     return grid.join(
         hits.select("request_id", "dataset_id", "hashtag", "count"),
