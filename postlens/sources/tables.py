@@ -30,17 +30,61 @@ def read_posts_json(spark: SparkSession, path: str, dataset_id: int | None = Non
     raw = spark.read.schema(schema.POST_FIELDS).option("mode", "PERMISSIVE").json(path)
     if dataset_id is None:
         return raw
-    ordered = raw.withColumn("_file", F.input_file_name()).withColumn(
-        "_row", F.monotonically_increasing_id()
+    # File order is (file name, split offset, row within the split); the row id
+    # grows within a task, so the three give every line a stable position.
+    ordered = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
     from postlens.operators.ordering import dense_position
 
-    numbered = dense_position(ordered, [], ["_file", "_row"], "seq")
+    numbered = dense_position(ordered, [], ["_file", "_block", "_row"], "seq")
     return numbered.select(
         F.lit(dataset_id).cast("long").alias("dataset_id"), "seq", *schema.POST_FIELD_NAMES
     )
 
 
+def read_media_folder(spark: SparkSession, path: str, dataset_id: int) -> DataFrame:
+    """Stored photo files of one search as (dataset_id, file, content) rows.
+
+    Spark's file sources skip names starting with '_' or '.', so stored names
+    should not start with those characters.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        F.lit(dataset_id).cast("long").alias("dataset_id"),
+        F.regexp_extract("path", r"([^/]+)$", 1).alias("file"),
+        "content",
+    )
+
+
+def read_count_csv(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Read per-search count tables written by ``write_per_dataset`` back into rows.
+
+    The CSV layout writes an empty key and a missing one alike; count tables
+    never hold a missing key, so an empty field reads back as ''.
+    """
+    schema_ddl = f"`{key}` string, `count` long"
+    return (
+        spark.read.schema(schema_ddl + ", dataset_id long")
+        .option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+        .select("dataset_id", F.coalesce(F.col(key), F.lit("")).alias(key), "count")
+    )
+
+
+def write_checksums(checksums: DataFrame, path: str) -> None:
+    """Write per search a checksum list of '<md5> <file>' lines."""
+    lines = checksums.select(
+        "dataset_id", F.concat_ws(" ", F.col("md5"), F.col("file")).alias("value")
+    ).distinct()
+    write_per_dataset(lines, path, fmt="text", order_by=["value"])
+
+
 def write_per_dataset(
     df: DataFrame,
     path: str,
