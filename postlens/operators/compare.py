@@ -75,6 +75,23 @@ def compare_hashtags(posts: DataFrame, searches: DataFrame, requests: DataFrame)
     )
 
 
+def comparison_table(compared: DataFrame, request_id: int, base_id: int) -> DataFrame:
+    """One request's comparison as the page's wide table: a count column per search.
+
+    A request names few searches, so the pivot values are listed up front (no
+    extra pass to discover them); the base search's column comes first.
+    """
+    one = compared.where(F.col("request_id") == F.lit(request_id))
+    others = sorted(
+        r.dataset_id for r in one.select("dataset_id").distinct().collect() if r.dataset_id != base_id
+    )
+    ids = [base_id, *others]
+    wide = one.groupBy("hashtag", "rank").pivot("dataset_id", ids).agg(F.first("count"))
+    return wide.select(
+        "rank", "hashtag", *[F.col(str(i)).alias(f"count_{i}") for i in ids]
+    ).orderBy("rank")
+
+
 def dataset_overlap(posts: DataFrame) -> DataFrame:
     """Shared distinct posts and Jaccard index for every two searches that share a post.
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens.functions.expressions import photo_id, url_authority, url_file
-from postlens.operators import accounts, compare, entities, photos, ranking, similarity
+from postlens.operators import accounts, catalog, compare, entities, photos, ranking, similarity
 from posts_builder import golden_rows, post, posts_df
 
 
@@ -88,6 +88,13 @@ def test_compare_fills_gaps_and_orders_by_base(spark, golden):
         ((2, "data"), {1: 2, 2: 4}),
         ((3, "ml"), {1: 0, 2: 1}),
     ]
+    wide = compare.comparison_table(compare.compare_hashtags(posts, searches, requests), 7, 1)
+    assert wide.columns == ["rank", "hashtag", "count_1", "count_2"]
+    assert [tuple(r)[1:] for r in wide.collect()] == [("spark", 3, 0), ("data", 2, 4), ("ml", 0, 1)]
+    visible = catalog.restrict_to_visible(
+        posts, spark.createDataFrame([(1, "me", None), (2, "you", None)],
+                                     "id long, user string, published timestamp"), "me")
+    assert {r.dataset_id for r in visible.collect()} == {1}
 
 
 def low(n):

@@ -259,3 +259,23 @@ def test_csv_export_round_trip(spark, tmp_path):
     assert row["text"] == text
     assert row["id"] == str(2**60 + 7)
     assert len(back.columns) == 34
+
+
+def test_hashtag_communities_follow_shared_authors(spark):
+    from posts_builder import post, posts_df
+
+    def by(user, *tags):
+        return {"user": {"screen_name": user}, "entities": {"hashtags": [{"text": t} for t in tags]}}
+
+    rows = [
+        post(1, 0, id=1, **by("u1", "a", "b")), post(1, 1, id=2, **by("u2", "b", "c")),
+        post(1, 2, id=3, **by("u3", "a", "c")), post(1, 3, id=4, **by("v1", "x", "y")),
+        post(1, 4, id=5, **by("v2", "y", "z")), post(1, 5, id=6, **by("v3", "x", "z")),
+    ]
+    df = posts_df(spark, rows)
+    for result, col in ((communities.hashtag_label_propagation(df), "community"),
+                        (communities.hashtag_topic_clusters(df), "topic")):
+        label = {r.hashtag: r[col] for r in result.collect()}
+        assert label["a"] == label["b"] == label["c"]
+        assert label["x"] == label["y"] == label["z"]
+        assert label["a"] != label["x"]
