@@ -19,12 +19,23 @@ def lines(posts: DataFrame, *cols: Column | str) -> DataFrame:
     With ``cols`` the line is first projected to (dataset_id, seq, *cols) and the
     copies, identical rows by the table's promise, are removed with a hash
     distinct, so only the projected (and nested-pruned) fields are scanned and
-    shuffled, with map-side de-duplication. Without ``cols`` whole rows are
-    de-duplicated the same way.
+    shuffled, with map-side de-duplication.
+
+    Without ``cols`` whole rows are kept. Shuffling every whole post to find
+    the rare copies would move the entire archive, so only the keys are
+    aggregated to find copied lines; rows with a unique key pass through an
+    anti-join (a broadcast when the copied keys are few, which adaptive
+    execution decides at run time) and only copied rows are de-duplicated.
     """
     if cols:
         return posts.select("dataset_id", "seq", *cols).distinct()
-    return posts.distinct()
+    key = ["dataset_id", "seq"]
+    copied = (
+        posts.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*key)
+    )
+    unique = posts.join(copied, key, "left_anti")
+    repeated = posts.join(copied, key, "left_semi").dropDuplicates(key)
+    return unique.unionByName(repeated)
 
 
 def dense_position(
