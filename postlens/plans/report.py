@@ -1,7 +1,8 @@
 """Whole-report plans: every standard result of many searches in one run.
 
-``full_report`` builds all result tables from one scan of the posts (the
-de-duplicated lines are persisted once and shared), ``write_report`` writes
+``full_report`` builds all result tables from one scan of the posts (the scan
+is persisted once and shared; each result removes copied lines within its own
+narrow projection), ``write_report`` writes
 them as one folder per result and search, and ``bundle_manifest`` lists each
 search's shareable files (all but the raw post JSON) with sizes and MD5.
 
@@ -30,7 +31,6 @@ from postlens.operators import (
     sampling,
     summary,
 )
-from postlens.operators.ordering import lines
 from postlens.sources.tables import write_per_dataset
 
 SHOWN_RETWEETS = 12
@@ -43,7 +43,7 @@ def full_report(
     as_of: dt.datetime | str = "1970-01-01T00:00:00Z",
 ) -> dict[str, DataFrame]:
     """Every standard result, keyed by result name; each table has dataset_id first."""
-    shared = lines(posts).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = posts.persist(StorageLevel.MEMORY_AND_DISK)
     results = {
         "hashtags": entities.count_hashtags(shared),
         "mentions": entities.count_mentions(shared),
@@ -146,7 +146,7 @@ def summary_page_data(posts: DataFrame, searches: DataFrame, fingerprints: DataF
     Sections: the catalog row, the six top lists, the ten largest image
     groups, the shown reposts and the standard sample.
     """
-    shared = lines(posts).persist(StorageLevel.MEMORY_AND_DISK)
+    shared = posts.persist(StorageLevel.MEMORY_AND_DISK)
 
     def section(df: DataFrame, name: str, key: str, value: str) -> DataFrame:
         return df.select(
@@ -217,7 +217,7 @@ def search_index(posts: DataFrame, fingerprints: DataFrame) -> DataFrame:
 
 def index_counters(posts: DataFrame) -> DataFrame:
     """(dataset_id, kind, name, count): occurrence counters for hashtags, mentions and photos."""
-    shared = lines(posts)
+    shared = posts
     tags = entities.count_hashtags(shared).select(
         "dataset_id", F.lit("hashtag").alias("kind"), F.col("hashtag").alias("name"), "count"
     )
