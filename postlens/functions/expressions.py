@@ -38,6 +38,11 @@ def url_file(url: Column | str) -> Column:
     return F.substring_index(F.substring_index(path, "/", -1), ";", 1)
 
 
+def strip_space(value: Column | str) -> Column:
+    """The value without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(value), r"^\s+|\s+$", "")
+
+
 def photo_id(file: Column | str) -> Column:
     """A stored file name up to its first '.' (may be '')."""
     return F.substring_index(_col(file), ".", 1)

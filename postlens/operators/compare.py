@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.expressions import strip_space
 from postlens.operators.entities import COUNT_HASHTAGS_SQL, count_hashtags
 from postlens.operators.ordering import dense_position
 
@@ -22,7 +23,7 @@ def request_datasets(requests: DataFrame, searches: DataFrame) -> DataFrame:
     ).select(
         "request_id",
         F.when(
-            F.trim(F.col("raw")).rlike("^[0-9]+$"), F.trim(F.col("raw")).try_cast("long")
+            strip_space("raw").rlike("^[0-9]+$"), strip_space("raw").try_cast("long")
         ).alias("dataset_id"),
         F.lit(False).alias("is_base"),
     )
@@ -141,9 +142,9 @@ WITH counts AS ({COUNT_HASHTAGS_SQL}),
 raw AS (
   SELECT request_id, base_id AS dataset_id, true AS is_base FROM compare_requests
   UNION ALL
-  SELECT request_id, TRY_CAST(trim(o) AS BIGINT), false
+  SELECT request_id, TRY_CAST(regexp_replace(o, '^\s+|\s+$', '', 'g') AS BIGINT), false
   FROM compare_requests, unnest(other_ids) AS t(o)
-  WHERE regexp_full_match(trim(o), '[0-9]+')),
+  WHERE regexp_full_match(regexp_replace(o, '^\s+|\s+$', '', 'g'), '[0-9]+')),
 ds AS (
   SELECT request_id, dataset_id, bool_or(is_base) AS is_base FROM raw
   WHERE dataset_id IN (SELECT id FROM searches) GROUP BY ALL),
