@@ -1,8 +1,8 @@
-"""Helpers for writing reference SQL (DuckDB dialect) that states what a query returns.
+"""Helpers for writing SQL (DuckDB dialect) that states what a query returns.
 
-The reference statements live beside each operator as ``*_SQL`` constants and
-run over views named after the stored tables. Tests run them in DuckDB and
-compare with the Spark result.
+The statements live beside each operator as ``*_SQL`` constants and run over
+views named after the stored tables. Tests run them in DuckDB and compare with
+the Spark result.
 """
 
 from __future__ import annotations
