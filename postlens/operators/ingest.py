@@ -47,7 +47,8 @@ def classify_lines(post_lines: DataFrame, searches: DataFrame) -> DataFrame:
     )
     body = clean_line(F.col("line"))
     root = F.get_json_object(body, "$")
-    id_text = F.get_json_object(body, "$.id")
+    # A typed parse keeps only a JSON integer id: strings and decimals give null.
+    int_id = F.from_json(body, "id long").getField("id")
     is_object = F.ltrim(body).startswith("{")
     staged = (
         post_lines.withColumn("delivery", F.row_number().over(first))
@@ -59,7 +60,7 @@ def classify_lines(post_lines: DataFrame, searches: DataFrame) -> DataFrame:
         F.when(F.col("delivery") > 1, F.lit("redelivery"))
         .when(F.col("body").rlike(BLANK), F.lit("blank"))
         .when(root.isNull() & (F.trim(F.col("body")) != "null"), F.lit("malformed"))
-        .when(~is_object | id_text.isNull() | ~id_text.rlike(r"^-?[0-9]+$"), F.lit("not_post"))
+        .when(~is_object | int_id.isNull(), F.lit("not_post"))
         .when(F.col("search_id").isNull(), F.lit("unknown_search"))
         .otherwise(F.lit("post"))
     )
