@@ -95,15 +95,21 @@ def write_per_dataset(
     """Write one folder per ``dataset_id`` (``dataset_id=<id>/part-*``).
 
     CSV output keeps quotes, commas and newlines inside values: quoting uses
-    ``"`` doubling, empty strings stay empty and white space is kept. With
-    ``order_by`` rows are written in that order within each search folder: a
-    range partitioning on (dataset_id, order) splits even a huge search over
-    many tasks, and part files are numbered in range order.
+    ``"`` doubling, empty strings stay empty and white space is kept. Rows are
+    range partitioned on (dataset_id, order) — or (dataset_id, row hash) without
+    ``order_by`` — so each task writes into few search folders and a huge
+    search is still split over many tasks; with ``order_by`` part files are
+    numbered in range order.
     """
     out = df
     if order_by:
         keys = ["dataset_id", *order_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    else:
+        # Each task takes a slice of one or a few searches, so a search's folder
+        # gets a few files (many for a huge search) instead of one per task.
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        out = out.repartitionByRange("dataset_id", spread).sortWithinPartitions("dataset_id")
     writer = out.write.mode("overwrite").partitionBy("dataset_id")
     if fmt == "csv":
         writer = (
