@@ -115,7 +115,7 @@ def write_report(results: dict[str, DataFrame], out: str) -> None:
             keys = ["dataset_id", *order]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
             df = df.drop("seq") if fmt == "text" else df
-        write_per_dataset(df, f"{out}/{name}", fmt=fmt)
+        write_per_dataset(df, f"{out}/{name}", fmt=fmt, presorted=bool(order))
 
 
 def bundle_manifest(spark: SparkSession, report_root: str) -> DataFrame:

@@ -91,6 +91,7 @@ def write_per_dataset(
     fmt: str = "csv",
     order_by: list[str] | None = None,
     header: bool = True,
+    presorted: bool = False,
 ) -> None:
     """Write one folder per ``dataset_id`` (``dataset_id=<id>/part-*``).
 
@@ -99,16 +100,20 @@ def write_per_dataset(
     range partitioned on (dataset_id, order) — or (dataset_id, row hash) without
     ``order_by`` — so each task writes into few search folders and a huge
     search is still split over many tasks; with ``order_by`` part files are
-    numbered in range order.
+    numbered in range order. ``presorted`` keeps the caller's partitioning
+    and order.
     """
     out = df
-    if order_by:
+    if presorted:
+        pass
+    elif order_by:
         keys = ["dataset_id", *order_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     else:
         # Each task takes a slice of one or a few searches, so a search's folder
         # gets a few files (many for a huge search) instead of one per task.
-        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        names = [c for c in df.columns if df.columns.count(c) == 1]
+        spread = F.xxhash64(*[F.col(c) for c in names])
         out = out.repartitionByRange("dataset_id", spread).sortWithinPartitions("dataset_id")
     writer = out.write.mode("overwrite").partitionBy("dataset_id")
     if fmt == "csv":
