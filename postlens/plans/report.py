@@ -107,7 +107,9 @@ def write_report(results: dict[str, DataFrame], out: str) -> None:
     """Write every result under ``out/<result>/dataset_id=<id>/``."""
     for name, df in results.items():
         fmt, order = WRITE_PLAN.get(name, ("csv", None))
-        if name == "tweet_ids":
+        if name == "retweets":
+            df = df.select("dataset_id", "rank", "tweet_id", "count")
+        elif name == "tweet_ids":
             df = df.select("dataset_id", "seq", F.coalesce("id_str", F.lit("")).alias("value"))
         elif name == "tweets_json":
             df = df.select("dataset_id", "seq", F.col("json").alias("value"))
@@ -115,6 +117,7 @@ def write_report(results: dict[str, DataFrame], out: str) -> None:
             keys = ["dataset_id", *order]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
             df = df.drop("seq") if fmt == "text" else df
+            df = df.drop("rank") if name == "retweets" else df
         write_per_dataset(df, f"{out}/{name}", fmt=fmt, presorted=bool(order))
 
 

@@ -78,3 +78,24 @@ def test_hourly_stream_counts_once_and_sides_out_late_posts(spark, data_dir, tmp
     assert late.where(F.col("window_start").isNotNull()).where(
         F.unix_seconds("arrived_at") <= F.unix_seconds("window_start") + 3600 + 86400
     ).count() == 0
+
+
+def test_written_samples_and_collected_datasets(spark, data_dir, tmp_path):
+    from postlens.operators import sampling, search
+
+    root = os.path.join(data_dir, "sf0.01")
+    posts = read_table(spark, root, "posts")
+    reqs = spark.createDataFrame([(1, 1000, "7")], "request_id long, dataset_id long, sample_size string")
+    samples = sampling.resample_posts(posts, reqs)
+    out = str(tmp_path / "samples")
+    sampling.write_samples(samples, posts, out)
+    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(
+        f"{out}/request_id=1")
+    assert back.count() == 7 and "tweet_url" in back.columns
+    collected = search.collect_search_datasets(posts, read_table(spark, root, "searches"))
+    stored = str(tmp_path / "datasets")
+    search.store_search_datasets(search.search_datasets(collected, posts), stored)
+    again = spark.read.parquet(stored)
+    assert rows(again.select("dataset_id", "seq", "id")) == rows(
+        collected.select(F.col("search_id").alias("dataset_id"), F.col("rank").alias("seq"),
+                         F.col("post_id").alias("id")))
