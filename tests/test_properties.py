@@ -83,7 +83,7 @@ def test_sample_draws_positions(spark, posts01, data_dir):
 
 
 def brute_matches(rows, limit=40):
-    out = set()
+    out = Counter()
     fps = {(d, f, a, b, c) for d, f, a, b, c in rows if None not in (a, b, c)}
     fps = sorted(fps)
     for i, x in enumerate(fps):
@@ -93,27 +93,28 @@ def brute_matches(rows, limit=40):
             d = [bin((p ^ q) & (2**64 - 1)).count("1") for p, q in zip(x[2:], y[2:])]
             if sum(d) <= limit:
                 hi, lo = (x, y) if x[1] > y[1] else (y, x)
-                out.add((x[0], hi[1], lo[1], *([bin((p ^ q) & (2**64 - 1)).count("1")
-                                                 for p, q in zip(hi[2:], lo[2:])]), sum(d)))
+                out[(x[0], hi[1], lo[1], *([bin((p ^ q) & (2**64 - 1)).count("1")
+                                             for p, q in zip(hi[2:], lo[2:])]), sum(d))] += 1
     return out
 
 
 @pytest.mark.parametrize("block_rows", [4000, 3])
-def test_exact_matches_equal_brute_force(spark, data_dir, block_rows):
-    fp = read_table(spark, os.path.join(data_dir, "sf0.01"), "fingerprints")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_exact_matches_equal_brute_force(spark, data_dir, block_rows, folder):
+    fp = read_table(spark, os.path.join(data_dir, folder), "fingerprints")
     want = brute_matches([tuple(r) for r in fp.select("dataset_id", "file", "ahash", "dhash", "phash").collect()])
     got = similarity.image_matches(fp, block_rows=block_rows).collect()
-    assert len(got) == len(set(got))
-    assert {tuple(r) for r in got} == want
+    assert Counter(tuple(r) for r in got) == want
 
 
 def test_approx_matches_are_exact_rows_with_high_recall(spark, data_dir):
     fp = read_table(spark, os.path.join(data_dir, "sf0.1"), "fingerprints")
-    exact = {tuple(r) for r in similarity.image_matches(fp).collect()}
+    exact_rows = [tuple(r) for r in similarity.image_matches(fp).collect()]
+    exact = set(exact_rows)
     approx = similarity.approx_image_matches(fp).collect()
     assert len(approx) == len(set(approx))
     assert {tuple(r) for r in approx} <= exact
-    per_exact = Counter(r[0] for r in exact)
+    per_exact = Counter(r[0] for r in exact_rows)
     per_found = Counter(r[0] for r in approx)
     for ds, n in per_exact.items():
         if n >= 20:
