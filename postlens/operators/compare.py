@@ -142,9 +142,9 @@ WITH counts AS ({COUNT_HASHTAGS_SQL}),
 raw AS (
   SELECT request_id, base_id AS dataset_id, true AS is_base FROM compare_requests
   UNION ALL
-  SELECT request_id, TRY_CAST(regexp_replace(o, '^\s+|\s+$', '', 'g') AS BIGINT), false
+  SELECT request_id, TRY_CAST(regexp_replace(o, '^\\s+|\\s+$', '', 'g') AS BIGINT), false
   FROM compare_requests, unnest(other_ids) AS t(o)
-  WHERE regexp_full_match(regexp_replace(o, '^\s+|\s+$', '', 'g'), '[0-9]+')),
+  WHERE regexp_full_match(regexp_replace(o, '^\\s+|\\s+$', '', 'g'), '[0-9]+')),
 ds AS (
   SELECT request_id, dataset_id, bool_or(is_base) AS is_base FROM raw
   WHERE dataset_id IN (SELECT id FROM searches) GROUP BY ALL),
