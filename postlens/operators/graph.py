@@ -8,7 +8,8 @@ stays short and a lost executor only recomputes the last round.
 
 * ``connected_components``: min-label propagation with pointer jumping; the
   label of each node is the smallest node of its component.
-* ``pagerank``: weighted power iteration, dangling mass spread evenly.
+* ``pagerank``: weighted power iteration, dangling mass spread evenly
+  through one extra node per search.
 * ``bipartite_label_propagation``: communities of one node kind through a
   second kind (hashtags through authors) without materialising the projected
   co-use graph, whose size is quadratic in an author's degree.
@@ -94,72 +95,110 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_rounds: int = 300,
-    rounds_per_job: int = 3,
+    rounds_per_job: int = 10,
 ) -> DataFrame:
     """Stationary weighted PageRank per search: (dataset_id, node, rank), ranks sum to 1.
 
     ``edges`` has (dataset_id, src, dst, weight) with positive weights and no
     self loops; nodes are the edge endpoints. Dangling nodes spread their rank
     evenly over all nodes of their search.
+
+    The usual round reads the previous ranks twice: once through the links and
+    once to sum the dangling mass. Chained lazily, that doubles the plan with
+    every round. Instead each search gets one extra "mass" node whose value is
+    the dangling mass of the current ranks; it is updated by the same linear
+    rule as every node (a base term plus ``damping`` times weighted in-edges),
+    so a round is one join and one aggregation over the previous state. The
+    iterates are exactly those of the standard power iteration.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     w = edges.groupBy(G, "src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_w = w.groupBy(G, "src").agg(F.sum("w").alias("out_w"))
     links = w.join(out_w, [G, "src"]).select(G, "src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    links = links.checkpoint()
     nodes = (
         w.select(G, F.col("src").alias("node"))
         .unionByName(w.select(G, F.col("dst").alias("node")))
         .distinct()
+        .join(out_w.select(G, F.col("src").alias("node"), F.lit(True).alias("has_out")), [G, "node"], "left")
+        .select(G, "node", F.col("has_out").isNull().alias("dangling"))
+    )
+    sizes = nodes.groupBy(G).agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum(F.col("dangling").cast("double")).alias("nd"),
+    )
+    nodes = nodes.join(sizes, G).checkpoint()
+    # Share of each node's out-weight that lands on dangling nodes.
+    to_dangling = (
+        links.join(nodes.where("dangling").select(G, F.col("node").alias("dst")), [G, "dst"])
+        .groupBy(G, "src")
+        .agg(F.sum("p").alias("p"))
+    )
+    base = F.lit(1.0 - damping)
+    edge_cols = [G, "s_mass", "src", "d_mass", "dst", "p", "base"]
+    node_base = base / F.col("n")
+    mass_base = base * F.col("nd") / F.col("n")
+    ext = (
+        # links between accounts
+        links.join(sizes, G).select(
+            G, F.lit(False).alias("s_mass"), "src", F.lit(False).alias("d_mass"), "dst", "p",
+            node_base.alias("base"),
+        )
+        # the dangling mass reaches every node evenly
+        .unionByName(nodes.select(
+            G, F.lit(True).alias("s_mass"), F.lit("").alias("src"), F.lit(False).alias("d_mass"),
+            F.col("node").alias("dst"), (F.lit(1.0) / F.col("n")).alias("p"), node_base.alias("base"),
+        ))
+        # next dangling mass: links into dangling nodes ...
+        .unionByName(to_dangling.join(sizes, G).select(
+            G, F.lit(False).alias("s_mass"), "src", F.lit(True).alias("d_mass"), F.lit("").alias("dst"),
+            "p", mass_base.alias("base"),
+        ))
+        # ... plus the current mass's even share of the dangling nodes
+        .unionByName(sizes.select(
+            G, F.lit(True).alias("s_mass"), F.lit("").alias("src"), F.lit(True).alias("d_mass"),
+            F.lit("").alias("dst"), (F.col("nd") / F.col("n")).alias("p"), mass_base.alias("base"),
+        ))
+        .select(*edge_cols)
+        .checkpoint()
+    )
+    state = (
+        nodes.select(G, F.lit(False).alias("mass"), "node", (F.lit(1.0) / F.col("n")).alias("rank"))
+        .unionByName(sizes.select(
+            G, F.lit(True).alias("mass"), F.lit("").alias("node"), (F.col("nd") / F.col("n")).alias("rank"),
+        ))
+        .checkpoint()
     )
-    sizes = nodes.groupBy(G).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    has_out = out_w.select(G, F.col("src").alias("node"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(sizes, G).join(has_out, [G, "node"], "left").checkpoint()
-    ranks = nodes.select(G, "node", (F.lit(1.0) / F.col("n")).alias("rank")).checkpoint()
-    # Each round reads the previous ranks twice (links and dangling mass), so a
-    # chain of lazy rounds doubles the plan per round. A few rounds are chained
-    # (identical subplans share their shuffles) and then stored; convergence is
-    # checked on the stored ranks.
     done = 0
     while done < max_rounds:
-        prev = ranks
-        for _ in range(rounds_per_job):
-            ranks = _pagerank_round(ranks, links, nodes, damping)
-        ranks = ranks.checkpoint()
-        done += rounds_per_job
-        delta = (
-            ranks.alias("a")
-            .join(prev.alias("b"), [G, "node"])
-            .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("d"))
-            .first()["d"]
+        for _ in range(rounds_per_job - 1):
+            state = _pagerank_round(state, ext, damping)
+        last = _pagerank_round(state, ext, damping)
+        # Store the new state with its change from the round before, so the
+        # convergence test reads one stored table without another join.
+        stored = (
+            last.join(state.withColumnRenamed("rank", "prev"), [G, "mass", "node"])
+            .select(G, "mass", "node", "rank", F.abs(F.col("rank") - F.col("prev")).alias("diff"))
+            .checkpoint()
         )
+        done += rounds_per_job
+        delta = stored.agg(F.max("diff").alias("d")).first()["d"]
+        state = stored.select(G, "mass", "node", "rank")
         if delta is None or delta < tol:
-            return ranks
+            return state.where(~F.col("mass")).select(G, "node", "rank")
     raise NotConverged(f"pagerank did not reach tolerance {tol} in {max_rounds} rounds")
 
 
-def _pagerank_round(ranks: DataFrame, links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    contrib = (
-        links.join(ranks.select(G, F.col("node").alias("src"), "rank"), [G, "src"])
-        .groupBy(G, F.col("dst").alias("node"))
-        .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-    )
-    dangling = (
-        ranks.join(nodes.where(F.col("has_out").isNull()).select(G, "node"), [G, "node"])
-        .groupBy(G)
-        .agg(F.sum("rank").alias("d"))
-    )
+def _pagerank_round(state: DataFrame, ext: DataFrame, damping: float) -> DataFrame:
+    src = state.select(G, F.col("mass").alias("s_mass"), F.col("node").alias("src"), "rank")
     return (
-        nodes.join(contrib, [G, "node"], "left")
-        .join(dangling, G, "left")
+        ext.join(src, [G, "s_mass", "src"])
+        .groupBy(G, "d_mass", "dst")
+        .agg(F.sum(F.col("rank") * F.col("p")).alias("c"), F.max("base").alias("base"))
         .select(
             G,
-            "node",
-            (
-                F.lit(1.0 - damping) / F.col("n")
-                + F.lit(damping)
-                * (F.coalesce("c", F.lit(0.0)) + F.coalesce("d", F.lit(0.0)) / F.col("n"))
-            ).alias("rank"),
+            F.col("d_mass").alias("mass"),
+            F.col("dst").alias("node"),
+            (F.col("base") + F.lit(damping) * F.col("c")).alias("rank"),
         )
     )
 
