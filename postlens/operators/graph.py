@@ -6,7 +6,7 @@ node), so a hot search is spread over all tasks. Rounds are cut with
 ``checkpoint()`` (reliable storage under ``spark.checkpoint.dir``) so lineage
 stays short and a lost executor only recomputes the last round.
 
-* ``connected_components``: min-label propagation with pointer jumping; the
+* ``connected_components``: alternating large-star and small-star steps; the
   label of each node is the smallest node of its component.
 * ``pagerank``: weighted power iteration, dangling mass spread evenly
   through one extra node per search.
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import ensure_checkpoint_dir
+from postlens.session import drop_work_dir, ensure_checkpoint_dir, work_dir
 
 G = "dataset_id"
 
@@ -29,65 +29,80 @@ class NotConverged(RuntimeError):
     """An iterative graph job hit its round limit before converging."""
 
 
-def connected_components(
-    edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 60
-) -> DataFrame:
-    """(dataset_id, node, component) with component = smallest node of the component.
+def star_components(edges: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """(*group_cols, node, component) of every node with an edge to another node.
 
-    ``edges`` has (dataset_id, src, dst); ``nodes`` (dataset_id, node) may add
-    isolated nodes. Raises ``NotConverged`` rather than return a partial answer.
+    ``edges`` has (*group_cols, src, dst) with keys of any sortable type; the
+    component is named by its smallest node. Large-star and small-star steps
+    alternate: a node first hands its larger neighbours, then its smaller ones,
+    to the smallest node it knows, so paths halve each round and the number of
+    rounds grows with the logarithm of the longest path. Edges never outnumber
+    those given.
+
+    Each step's edges and minima are written under the shared work folder and
+    read back: a lost executor repeats one step, size estimates stay real, and
+    both join sides are plain shuffles, which adaptive execution splits when one
+    node holds a large share of the edges.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    und = (
-        edges.select(G, F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(edges.select(G, F.col("dst").alias("u"), F.col("src").alias("v")))
-        .where(F.col("u") != F.col("v"))
+    spark = edges.sparkSession
+    keys = list(group_cols)
+    stores: list[str] = []
+
+    def stored(df: DataFrame) -> DataFrame:
+        stores.append(work_dir(spark, "components"))
+        df.write.parquet(stores[-1])
+        return spark.read.parquet(stores[-1])
+
+    def drop_all_but_last() -> None:
+        while len(stores) > 1:
+            drop_work_dir(spark, stores.pop(0))
+
+    def to_minimum(pairs: DataFrame) -> DataFrame:
+        low = stored(pairs.groupBy(*keys, "u").agg(F.min(F.least("u", "v")).alias("m")))
+        return pairs.join(low, [*keys, "u"])
+
+    def digest(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "u", "v"))).first())
+
+    # u is the larger end of every stored edge.
+    links = stored(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(*keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .distinct()
-        .checkpoint()
     )
-    all_nodes = und.select(G, F.col("u").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select(G, "node"))
-    # Start from the smallest of each node and its neighbours.
-    first = und.groupBy(G, F.col("u").alias("node")).agg(F.min("v").alias("nb"))
-    labels = (
-        all_nodes.distinct()
-        .join(first, [G, "node"], "left")
-        .select(G, "node", F.least(F.col("node"), F.coalesce("nb", "node")).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        # Pull the smallest label among neighbours.
-        pulled = (
-            und.join(labels.select(G, F.col("node").alias("v"), F.col("label").alias("lv")), [G, "v"])
-            .groupBy(G, F.col("u").alias("node"))
-            .agg(F.min("lv").alias("best"))
+    before, now = None, digest(links)
+    while now != before:
+        both = links.unionByName(links.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
+        large = stored(
+            to_minimum(both).where(F.col("v") > F.col("u"))
+            .select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
+            .distinct()
         )
-        stepped = labels.join(pulled, [G, "node"], "left").select(
-            G, "node", F.least("label", F.coalesce("best", "label")).alias("label")
+        links = stored(
+            to_minimum(large)
+            .select(*keys, F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+            .where(F.col("u") != F.col("v"))
+            .distinct()
         )
-        # Pointer jumping: adopt the label of your label.
-        jumped = (
-            stepped.alias("a")
-            .join(
-                stepped.select(G, F.col("node").alias("label"), F.col("label").alias("l2")).alias("b"),
-                [G, "label"],
-                "left",
-            )
-            .select(G, "node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), [G, "node"])
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise NotConverged(f"connected components did not converge in {max_rounds} rounds")
+        drop_all_but_last()
+        before, now = now, digest(links)
+    stars = links.select(*keys, F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = links.select(*keys, F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.unionByName(centres)
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """(dataset_id, node, component) with component = smallest node of the component.
+
+    ``edges`` has (dataset_id, src, dst); ``nodes`` (dataset_id, node) may add
+    isolated nodes, which are components of their own, as are self-loops.
+    """
+    linked = star_components(edges, (G,))
+    alone = edges.where(F.col("src") == F.col("dst")).select(G, F.col("src").alias("node"))
+    if nodes is not None:
+        alone = alone.unionByName(nodes.select(G, "node"))
+    alone = alone.distinct().join(linked.select(G, "node"), [G, "node"], "left_anti")
+    return linked.unionByName(alone.withColumn("component", F.col("node")))
 
 
 def pagerank(

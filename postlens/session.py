@@ -59,6 +59,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_root(spark)}/postlens/{purpose}/{uuid.uuid4().hex}"
 
 
+def drop_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run got from ``work_dir`` and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return the shared root."""
     return _checkpoint_root(spark)

@@ -280,3 +280,20 @@ def test_hashtag_communities_follow_shared_authors(spark):
         assert label["a"] == label["b"] == label["c"]
         assert label["x"] == label["y"] == label["z"]
         assert label["a"] != label["x"]
+
+
+def test_components_of_a_long_path_with_names_rising_from_both_ends(spark):
+    """A path whose smallest names sit at its two ends is one component."""
+    from postlens.operators.graph import connected_components
+
+    n = 10_000
+    names = [f"{2 * min(i, n - 1 - i) + (i >= n // 2):06d}" for i in range(n)]
+    edges = spark.createDataFrame(
+        [(1, a, b) for a, b in zip(names, names[1:])] + [(2, "x", "x"), (2, "b", "a")],
+        "dataset_id long, src string, dst string",
+    )
+    nodes = spark.createDataFrame([(2, "lone"), (2, "a")], "dataset_id long, node string")
+    got = {(r[0], r[1]): r[2] for r in connected_components(edges, nodes).collect()}
+    assert {v for k, v in got.items() if k[0] == 1} == {"000000"}
+    assert len(got) == n + 4
+    assert {k[1]: v for k, v in got.items() if k[0] == 2} == {"x": "x", "a": "a", "b": "a", "lone": "lone"}
