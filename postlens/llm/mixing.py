@@ -96,7 +96,7 @@ def take_counts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_share
     served = (
         sent.withColumn("round", F.explode(rounds))
         .withColumn("finish", F.when(F.col("size") > 0, finish))
-        .withColumn("slot", F.least(F.floor(F.col("finish") * (RANGES // 2)), F.lit(RANGES)))
+        .withColumn("slot", F.floor(RANGES * F.col("finish") / (1 + F.col("finish"))))
         .checkpoint()
     )
     # Serve by finish time until the total is reached: whole ranges first, then the one that crosses it.

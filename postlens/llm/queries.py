@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm import decontaminate, embeddings, html_text, language, mixing, quality, secrets, simhash, toxicity
+from postlens.llm import (
+    decontaminate,
+    embeddings,
+    html_text,
+    language,
+    mixing,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+    toxicity,
+)
 from postlens.llm.samples import fold
 from postlens.sources.tables import read_table
 
@@ -80,3 +91,8 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
         .select("page_id", "url", html_text.main_text(F.col("html"), model).alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without long passages that occur elsewhere too."""
+    return repeats.remove_repeats(read_table(spark, root, "documents")).drop("kept")
