@@ -89,6 +89,16 @@ def runs_of(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, n
     return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.empty(0, t) for t in (_U, _U, int, int))
 
 
+def words_of(text: np.ndarray, beyond: int) -> np.ndarray:
+    """The eight bytes from each position on, as one number that sorts like them; zeros follow the text."""
+    n = len(text) + beyond
+    padded = np.concatenate([text, np.zeros(beyond + 8, np.uint8)]).astype(_U)
+    word = np.zeros(n, _U)
+    for k in range(8):
+        word = (word << _U(8)) | padded[k : k + n]
+    return word
+
+
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """All positions of ``text`` in the order of their first ``depth`` bytes at least.
 
@@ -97,10 +107,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     upwards: the other suffixes follow the order of their successors, already placed.
     """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(depth + 8, np.uint8)]).astype(_U)
-    word = np.zeros(n + depth, _U)  # eight bytes from each position on
-    for k in range(8):
-        word = (word << _U(8)) | padded[k : k + n + depth]
+    word = words_of(text, depth)
     # The next differing byte tells whether a suffix is smaller than its successor.
     change = np.append(np.flatnonzero(text[1:] != text[:-1]), n - 1)
     last = change[np.searchsorted(change, np.arange(n))]
@@ -108,19 +115,21 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     direct = np.flatnonzero(smaller)
     order = np.argsort(word[direct], kind="stable")
     direct = direct[order]
-    key = word[direct]
-    group = np.cumsum(np.append(0, key[1:] != key[:-1]))
-    for k in range(8, depth, 8):
-        size = np.bincount(group)
-        tied = np.flatnonzero(size[group] > 1)
-        if not len(tied):
+    tied, key = np.arange(len(direct)), word[direct]
+    group = np.zeros(len(direct), np.int64)
+    for k in range(8, depth + 8, 8):
+        # Only suffixes that still equal a neighbour go on, and only groups that differ next are sorted.
+        group = np.cumsum(np.append(0, (group[1:] != group[:-1]) | (key[1:] != key[:-1]))[: len(group)])
+        more = np.bincount(group)[group] > 1 if len(group) else np.zeros(0, bool)
+        tied, group = tied[more], group[more]
+        if not len(tied) or k >= depth:
             break
-        key, of = word[direct[tied] + k], group[tied]
-        order = np.lexsort((key, of))
-        direct[tied], key = direct[tied][order], key[order]
-        new = np.zeros(len(group), np.int64)
-        new[tied[1:]] = (key[1:] != key[:-1]) & (of[1:] == of[:-1])
-        group = np.cumsum(new + np.append(0, group[1:] != group[:-1]))
+        key = word[direct[tied] + k]
+        mixed = np.zeros(group[-1] + 1, bool)
+        mixed[group[1:][(group[1:] == group[:-1]) & (key[1:] != key[:-1])]] = True
+        part = np.flatnonzero(mixed[group])
+        order = part[np.lexsort((key[part], group[part]))]
+        direct[tied[part]], key[part] = direct[tied[order]], key[order]
     # Places of the buckets: within one first byte, induced suffixes come before direct ones.
     sizes = np.bincount(text, minlength=256)
     bucket = np.cumsum(sizes) - sizes
@@ -152,12 +161,10 @@ def repeated_starts(text: np.ndarray, valid: np.ndarray, min_bytes: int) -> np.n
     order = suffix_array(text, min_bytes)
     order = order[valid[order]]
     # Common prefixes of neighbours, as far as needed.
-    same = np.arange(len(order) - 1)
-    padded = np.append(text, np.zeros(min_bytes, np.uint8))
-    for k in range(min_bytes):
-        same = same[padded[order[same] + k] == padded[order[same + 1] + k]]
-        if not len(same):
-            break
+    same, word = np.arange(len(order) - 1), words_of(text, min_bytes)
+    for k in [*range(0, min_bytes - 7, 8), max(0, min_bytes - 8)]:
+        differ = word[order[same] + k] ^ word[order[same + 1] + k]
+        same = same[differ >> _U(8 * max(0, 8 - min_bytes)) == 0]
     found = np.zeros(len(text), bool)
     found[order[same]] = found[order[same + 1]] = True
     return found
