@@ -40,27 +40,36 @@ def clean_line(line: Column) -> Column:
 
 
 def classify_lines(post_lines: DataFrame, searches: DataFrame) -> DataFrame:
-    """Every raw line with its outcome, the cleaned text and the search it belongs to."""
+    """Every raw line with its outcome, the cleaned text and the search it belongs to.
+
+    A line is well formed if the whole of it is one JSON value. A post is an object
+    with an integer id of 64 bits; larger ones cannot be stored and are not posts.
+    """
     first = Window.partitionBy("path", "line_no").orderBy("arrived_at")
     known = searches.where(F.col("date_path") != "").groupBy("date_path").agg(
         F.min("id").alias("search_id")
     )
     body = clean_line(F.col("line"))
-    root = F.get_json_object(body, "$")
-    # A typed parse keeps only a JSON integer id: strings and decimals give null.
-    int_id = F.from_json(body, "id long").getField("id")
-    is_object = F.ltrim(body).startswith("{")
+    # The parser stops at the end of a value. Within an array and within an object,
+    # whatever follows the value breaks at least one of the two.
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    id_type = F.schema_of_variant(F.try_variant_get(in_object, "$.v.id", "variant"))
+    content = (
+        F.when(body.rlike(BLANK), F.lit("blank"))
+        .when(in_array.isNull() | in_object.isNull(), F.lit("malformed"))
+        .when(~body.rlike(r"^[ \t\n\r]*\{") | (F.coalesce(id_type, F.lit("")) != "BIGINT"), F.lit("not_post"))
+    )
     staged = (
-        post_lines.withColumn("delivery", F.row_number().over(first))
-        .withColumn("body", body)
+        # Classified before the shuffle, so counting outcomes moves no line.
+        post_lines.select("path", "line_no", "arrived_at", body.alias("body"), content.alias("content"))
+        .withColumn("delivery", F.row_number().over(first))
         .withColumn("folder", folder_of(F.col("path")))
         .join(known, F.col("folder") == F.col("date_path"), "left")
     )
     outcome = (
         F.when(F.col("delivery") > 1, F.lit("redelivery"))
-        .when(F.col("body").rlike(BLANK), F.lit("blank"))
-        .when(root.isNull() & (F.trim(F.col("body")) != "null"), F.lit("malformed"))
-        .when(~is_object | int_id.isNull(), F.lit("not_post"))
+        .when(F.col("content").isNotNull(), F.col("content"))
         .when(F.col("search_id").isNull(), F.lit("unknown_search"))
         .otherwise(F.lit("post"))
     )

@@ -292,6 +292,16 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def ingest_post_files(spark: SparkSession, root: str) -> DataFrame:
+    """Posts parsed from the delivered raw lines of known searches."""
+    return ingest.ingest_post_files(read_table(spark, root, "post_lines"), read_table(spark, root, "searches"))
+
+
+def merge_post_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """The archive after the delivery of the raw lines."""
+    return ingest.merge_post_delivery(_posts(spark, root), ingest_post_files(spark, root))
+
+
 def refresh_counts_after_delivery(spark: SparkSession, root: str) -> DataFrame:
     posts = _posts(spark, root)
     delivered = ingest.ingest_post_files(
@@ -387,22 +397,25 @@ def stream_hourly_hashtags(spark: SparkSession, root: str) -> DataFrame:
 # --- whole reports -------------------------------------------------------------------
 
 
-def run_full_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every standard result of every search; returns rows per search and result."""
+def _write_report(spark: SparkSession, root: str) -> str:
+    """Write every search's report files to a fresh folder and return it."""
+    out = streams.new_run_folder(spark, "report")
     results = report.full_report(
-        _posts(spark, root), read_table(spark, root, "searches"), _fingerprints(spark, root), REPORT_AS_OF
+        _posts(spark, root), read_table(spark, root, "searches"), _fingerprints(spark, root),
+        read_table(spark, root, "media_files"), REPORT_AS_OF,
     )
-    return report.report_sizes(results)
+    report.write_report(results, out)
+    return out
+
+
+def run_full_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write every standard result of every search; returns the files written per search and result."""
+    return report.written_files(spark, _write_report(spark, root))
 
 
 def export_bundle_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Write every search's report files to a fresh folder and list the shareable ones."""
-    out = streams.new_run_folder(spark, "report")
-    results = report.full_report(
-        _posts(spark, root), read_table(spark, root, "searches"), _fingerprints(spark, root), REPORT_AS_OF
-    )
-    report.write_report(results, out)
-    return report.bundle_manifest(spark, out)
+    return report.bundle_manifest(spark, _write_report(spark, root))
 
 
 def summary_page_data(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Whole-report plans: every standard result of many searches in one run.
 
-``full_report`` builds all result tables from one scan of the posts (the scan
-is persisted once and shared; each result removes copied lines within its own
-narrow projection), ``write_report`` writes
-them as one folder per result and search, and ``bundle_manifest`` lists each
+``full_report`` builds all result tables, each from a scan of the columns it
+needs, with copied lines removed within that narrow projection; ``write_report``
+writes them as one folder per result and search, and ``bundle_manifest`` lists each
 search's shareable files (all but the raw post JSON) with sizes and MD5.
 
 ``search_index`` is the lookup sets the reporting site queries, and
@@ -40,46 +39,40 @@ def full_report(
     posts: DataFrame,
     searches: DataFrame,
     fingerprints: DataFrame | None = None,
+    media_files: DataFrame | None = None,
     as_of: dt.datetime | str = "1970-01-01T00:00:00Z",
 ) -> dict[str, DataFrame]:
-    """Every standard result, keyed by result name; each table has dataset_id first."""
-    shared = posts.persist(StorageLevel.MEMORY_AND_DISK)
+    """Every standard result, keyed by result name; each table has dataset_id first.
+
+    Each result scans only the columns it needs, so the posts are not kept in memory.
+    """
     results = {
-        "hashtags": entities.count_hashtags(shared),
-        "mentions": entities.count_mentions(shared),
-        "urls": entities.count_urls(shared),
-        "domains": entities.count_domains(shared),
-        "media": entities.count_media(shared),
-        "edgelist_hashtags": entities.hashtag_edgelist(shared),
-        "edgelist_mentions": entities.mention_edgelist(shared),
-        "followers": accounts.count_followers(shared),
-        "follow_ratio": accounts.follow_ratio(shared),
-        "retweets": ranking.count_retweets(shared),
-        "summary": summary.dataset_summary(shared, searches, as_of).withColumnRenamed("id", "dataset_id"),
-        "tweet_ids": export.extract_post_ids(shared),
-        "tweets_csv": export.posts_csv_export(shared),
-        "tweets_json": export.export_post_json(shared),
-        "sample": sampling.sample_draws(shared, searches),
+        "hashtags": entities.count_hashtags(posts),
+        "mentions": entities.count_mentions(posts),
+        "urls": entities.count_urls(posts),
+        "domains": entities.count_domains(posts),
+        "media": entities.count_media(posts),
+        "edgelist_hashtags": entities.hashtag_edgelist(posts),
+        "edgelist_mentions": entities.mention_edgelist(posts),
+        "followers": accounts.count_followers(posts),
+        "follow_ratio": accounts.follow_ratio(posts),
+        "retweets": ranking.count_retweets(posts),
+        "summary": summary.dataset_summary(posts, searches, as_of).withColumnRenamed("id", "dataset_id"),
+        "tweet_ids": export.extract_post_ids(posts),
+        "tweets_csv": export.posts_csv_export(posts),
+        "tweets_json": export.export_post_json(posts),
+        "sample": sampling.sample_draws(posts, searches),
     }
     if fingerprints is not None:
         groups = photos.image_groups(fingerprints)
         results["media_groups"] = groups
-        results["media_group_stats"] = photos.image_group_stats(groups, shared)
+        results["media_group_stats"] = photos.image_group_stats(groups, posts)
+        results["index"] = search_index(posts, fingerprints)
+    if media_files is not None:
+        results["media_checksums"] = photos.fetch_media_checksums(posts, media_files)
     return results
 
 
-def report_sizes(results: dict[str, DataFrame]) -> DataFrame:
-    """(dataset_id, result, rows) for every result table of a report."""
-    parts = [
-        df.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("result", F.lit(name))
-        for name, df in results.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("dataset_id", "result", "rows")
-
-
 # How each result is written: format and row order within a search.
 WRITE_PLAN = {
     "hashtags": ("csv", None),
@@ -96,7 +89,7 @@ WRITE_PLAN = {
     "tweet_ids": ("text", ["seq"]),
     "tweets_csv": ("csv", ["seq"]),
     "tweets_json": ("text", ["seq"]),
-    "sample": ("csv", ["seq"]),
+    "sample": ("csv", ["position"]),
     "media_groups": ("json", None),
     "media_group_stats": ("csv", None),
 }
@@ -113,14 +106,38 @@ def write_report(results: dict[str, DataFrame], out: str) -> None:
             df = df.select("dataset_id", "seq", F.coalesce("id_str", F.lit("")).alias("value"))
         elif name == "tweets_json":
             df = df.select("dataset_id", "seq", F.col("json").alias("value"))
+        elif name == "summary":  # the folder's name takes the partition column out of the file
+            df = df.select("dataset_id", F.col("dataset_id").alias("id"), *df.columns[1:])
+        elif name == "tweets_csv":
+            export.write_posts_csv(df, f"{out}/{name}")
+            continue
+        elif name == "sample":
+            df = df.select("dataset_id", "seq", "position").join(results["tweets_csv"], ["dataset_id", "seq"])
+            df = df.select("dataset_id", "position", *export.FLAT_COLUMNS)
         if order:
             keys = ["dataset_id", *order]
             df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
             df = df.drop("seq") if fmt == "text" else df
             df = df.drop("rank") if name == "retweets" else df
+            df = df.drop("position") if name == "sample" else df
         write_per_dataset(df, f"{out}/{name}", fmt=fmt, presorted=bool(order))
 
 
+def written_files(spark: SparkSession, report_root: str) -> DataFrame:
+    """(dataset_id, result, files, bytes): what ``write_report`` left; no file is opened."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
+        .load(report_root)
+    )
+    return (
+        files.groupBy(
+            F.regexp_extract("path", r"/dataset_id=(-?[0-9]+)/", 1).cast("long").alias("dataset_id"),
+            F.regexp_extract("path", r"/([^/]+)/dataset_id=-?[0-9]+/[^/]+$", 1).alias("result"),
+        )
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    )
+
+
 def bundle_manifest(spark: SparkSession, report_root: str) -> DataFrame:
     """Each search's shareable files (all but raw post JSON) with size and MD5."""
     files = (

@@ -77,3 +77,34 @@ def test_counts_ignore_partitioning_and_copies(spark, rows, parts):
             want[(ds, t.lower())] = want.get((ds, t.lower()), 0) + 1
     got = {(r.dataset_id, r.hashtag): r["count"] for r in entities.count_hashtags(df).collect()}
     assert got == want
+
+
+def test_lines_are_well_formed_as_a_whole(spark):
+    """Lines made up here, each broken or odd in one way."""
+    from postlens.operators.ingest import classify_lines
+
+    cases = {
+        '{"id":1} trailing': "malformed", '{"id":1}{"id":2}': "malformed", '{"id":1}]': "malformed",
+        '{"id":1}}': "malformed", "{'id':1}": "malformed", '{"a":"x\ty"}': "malformed", '{"id":1': "malformed",
+        '\t{"id":1}': "post", '{"id":1} ': "post", '{"id":100000000000000000000}': "not_post",
+        '{"id":"1"}': "not_post", '{"id":1.5}': "not_post", "[1]": "not_post", "null": "not_post", " \t": "blank",
+    }
+    lines = spark.createDataFrame(
+        [("data/run/tweets.json", k, None, line) for k, line in enumerate(cases)],
+        "path string, line_no long, arrived_at timestamp, line string",
+    )
+    searches = spark.createDataFrame([(1, "run")], "id long, date_path string")
+    got = {r["line_no"]: r["outcome"] for r in classify_lines(lines, searches).collect()}
+    assert [got[k] for k in range(len(cases))] == list(cases.values())
+
+
+def test_rare_clustered_tag_is_a_heavy_hashtag(spark):
+    from postlens.operators.sketches import approx_heavy_hashtags
+
+    rows = spark.range(250_000).selectExpr(
+        "1L dataset_id", "id seq", "named_struct('hashtags', array(named_struct('text', concat('t', id % 5000)))) entities"
+    ).unionByName(spark.range(3).selectExpr(
+        "1L dataset_id", "id + 1000000 seq",
+        "named_struct('hashtags', transform(sequence(1, 1100), x -> named_struct('text', 'Burst'))) entities",
+    ))
+    assert [tuple(r) for r in approx_heavy_hashtags(rows).collect()] == [(1, "burst", 3300)]

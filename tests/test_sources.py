@@ -56,3 +56,17 @@ def test_media_folder_and_checksum_list(spark, tmp_path):
     tables.write_checksums(sums, out)
     text = spark.read.text(os.path.join(out, "dataset_id=7")).collect()
     assert [r.value for r in text] == [hashlib.md5(b"\x89PNG fake a").hexdigest() + " a.png"]
+
+
+def test_report_files_hold_what_readers_expect(spark, data_dir):
+    from postlens.plans import jobs, report
+
+    out = jobs._write_report(spark, f"{data_dir}/sf0.001")
+    summary = spark.read.json(f"{out}/summary").drop("dataset_id")
+    assert "id" in summary.columns and len(summary.columns) == 5
+    legacy = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out}/tweets_csv")
+    assert len(legacy.drop("dataset_id").columns) == 34
+    sample = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{out}/sample")
+    assert {"text", "tweet_url"} <= set(sample.columns)
+    written = {r["result"] for r in report.written_files(spark, out).select("result").distinct().collect()}
+    assert {"hashtags", "media_checksums", "index", "tweets_json", "sample"} <= written

@@ -99,3 +99,14 @@ def test_written_samples_and_collected_datasets(spark, data_dir, tmp_path):
     assert rows(again.select("dataset_id", "seq", "id")) == rows(
         collected.select(F.col("search_id").alias("dataset_id"), F.col("rank").alias("seq"),
                          F.col("post_id").alias("id")))
+
+
+def test_stream_over_posts_without_hashtags_has_no_rows(spark, tmp_path):
+    from postlens.streaming import streams
+
+    posts = spark.sql(
+        "select 1L dataset_id, 0L seq, named_struct('hashtags', cast(array() as array<struct<text: string>>)) entities"
+    )
+    posts.write.parquet(f"{tmp_path}/input")
+    got = streams.run_entity_counts(spark, f"{tmp_path}/input", f"{tmp_path}/out", "hashtag", posts.schema)
+    assert got.collect() == []
