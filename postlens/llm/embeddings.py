@@ -60,7 +60,7 @@ def fit_cells(vectors: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
         k = min(MAX_CELLS, -(-r["n"] // cell_rows))
         if k > 1:
             sample = vectors.where(F.size("embedding") == r["dim"]).select("embedding").orderBy(F.xxhash64("embedding")).limit(k * SAMPLE_PER_CELL)
-            cells[r["dim"]] = spherical_kmeans(normalised(np.stack(sample.toPandas()["embedding"].to_numpy())), k)
+            cells[r["dim"]] = spherical_kmeans(normalised(np.stack(sample.toArrow().to_pandas()["embedding"].to_numpy())), k)
     return cells
 
 

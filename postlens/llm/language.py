@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from postlens.llm.samples import labelled_texts
 
 UNDETERMINED = "und"
-FEATURES = 4096
+FEATURES = 2048
 CHUNK = 1 << 20
 #: Members of each language family, as ISO 639-1 codes.
 FAMILIES = {
@@ -55,14 +55,14 @@ def byte_features(text: str) -> np.ndarray:
         pairs = x[:-1] * np.uint32(0x9E3779B1) + x[1:] * np.uint32(0x85EBCA77)
         triples = pairs[:-1] * np.uint32(0xC2B2AE3D) + x[2:] * np.uint32(0x27D4EB2F)
         for grams in (x[new:] * np.uint32(0x165667B1), pairs[max(0, new - 1) :], triples):
-            counts += np.bincount(grams >> np.uint32(20), minlength=FEATURES)
+            counts += np.bincount(grams >> np.uint32(21), minlength=FEATURES)
     root = np.sqrt(counts)
     return root / max(np.sqrt(counts.sum()), 1.0)
 
 
 def linear_svm(x: np.ndarray, y: np.ndarray, rounds: int = 30, penalty: float = 1e-3) -> np.ndarray:
     """Weights with a bias at the end that separate y = 1 from y = -1: hinge loss by stochastic subgradients."""
-    x = np.column_stack([x, np.full(len(x), 0.3)])
+    x = np.column_stack([x, np.full(len(x), 0.3, x.dtype)])
     cost = np.where(y > 0, len(y) / (2 * max(1, (y > 0).sum())), len(y) / (2 * max(1, (y < 0).sum())))
     w, mean, random = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.random.default_rng(0)
     step = 0
@@ -104,7 +104,7 @@ class LanguageModel:
         return languages[winner], float(1 / (1 + np.exp(-2 * min(margin, least))))
 
 
-def fit(docs: DataFrame, max_rows: int = 4000) -> LanguageModel | None:
+def fit(docs: DataFrame, max_rows: int = 3000) -> LanguageModel | None:
     """Model learned from up to ``max_rows`` rows of (doc_id, text, lang) that have a language."""
 
     @F.pandas_udf("array<float>")
@@ -112,10 +112,11 @@ def fit(docs: DataFrame, max_rows: int = 4000) -> LanguageModel | None:
         return texts.map(lambda t: byte_features(t).astype(np.float32))
 
     sample = labelled_texts(docs, docs, "lang", max_rows).where(F.col("text").rlike(r"\p{L}"))
-    rows = sample.select(features("text").alias("x"), "y").toPandas()
+    rows = sample.select(features("text").alias("x"), "y").toArrow()
     if not len(rows):
         return None
-    x, y = np.stack(rows["x"].to_numpy()).astype(np.float64), rows["y"].to_numpy()
+    x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    y = np.array(rows["y"].to_pylist())
     families: dict[str, list[str]] = {}
     for language in sorted(set(y)):
         families.setdefault(family_of(language), []).append(language)

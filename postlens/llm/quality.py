@@ -92,7 +92,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 6000, rounds: int =
         buckets = WordBuckets()
         return pd.DataFrame([features(t, buckets) for t in texts], columns=["i", "v", "s"])
 
-    rows = labelled_texts(docs, labels, "quality", max_rows).select(extract("text").alias("f"), "y").select("f.*", "y").toPandas()
+    rows = labelled_texts(docs, labels, "quality", max_rows).select(extract("text").alias("f"), "y").select("f.*", "y").toArrow().to_pandas()
     if not len(rows):
         return None
     stats = np.stack(rows["s"].to_numpy())
