@@ -47,12 +47,19 @@ class WordCodes(dict):
     """Code of each word: a hash of its lower-cased letters with flags in the low bits."""
 
     def __missing__(self, word: str) -> int:
-        core = word.strip(PUNCTUATION) or word
-        flags = NUMBER * any(c.isdigit() for c in core) | CAPITAL * core[0].isupper() | UNIT * (core.lower() in UNITS)
-        flags |= ENDS * (word.rstrip("\"'”»)")[-1:] in (".", "!", "?", ":"))
+        # Most words are plain letters, which the first test of each line tells.
+        core = word if word.isalpha() else word.strip(PUNCTUATION) or word
+        lower = core.lower()
+        flags = NUMBER if not core.isalpha() and any(map(str.isdigit, core)) else 0
+        if core[0].isupper():
+            flags |= CAPITAL
+        if lower in UNITS:
+            flags |= UNIT
+        if not word[-1].isalpha() and word.rstrip("\"'”»)")[-1:] in (".", "!", "?", ":"):
+            flags |= ENDS
         if len(self) > 500_000:  # bounded memory
             self.clear()
-        self[word] = code = xxhash.xxh64_intdigest(core.lower()) & ~15 | flags
+        self[word] = code = xxhash.xxh64_intdigest(lower) & ~15 | flags
         return code
 
 
