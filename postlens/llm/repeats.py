@@ -30,6 +30,8 @@ from postlens.session import work_dir
 
 MIN_BYTES = 400
 BLOCK = 1024
+#: An anchor with more than this fraction (one in HOT) of all runs is handled apart.
+HOT = 1000
 #: Starts handled at once, and bytes of one suffix array.
 CHUNK, ARRAY_BYTES = 1 << 20, 1 << 22
 _BASE = 0x9E3779B97F4A7C15
@@ -203,11 +205,16 @@ def repeated_stretches(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame
 
     texts = docs.select(row_key().alias("key"), F.col("text").cast("binary").alias("text"))
     runs = stored(texts.mapInArrow(find_runs, "key long, anchor long, run long, lo int, hi int"))
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("anchor")
-    classes = stored(
-        runs.join(shared, "anchor", "left_semi").groupBy("anchor", "run")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "lo", "hi")).alias("one"))
-    )
+    shared = stored(runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
+    # Fewer than HOT anchors can hold over 1/HOT of all runs, so these may be broadcast. Their
+    # runs are never gathered by anchor: copies are combined first and then dealt by run.
+    hot = F.broadcast(shared.where(F.col("n") > runs.count() / HOT).select("anchor"))
+    others = runs.join(hot, "anchor", "left_anti").join(shared.select("anchor"), "anchor", "left_semi")
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "lo", "hi")).alias("one"))
+
+    classes = stored(combined(runs.join(hot, "anchor", "left_semi")).unionByName(combined(others)))
     # Runs with a copy repeat throughout; the others are compared with all distinct runs of their anchor.
     whole = runs.join(classes.where(F.col("n") > 1).select("anchor", "run"), ["anchor", "run"]).select("key", "lo", "hi")
     mixed = classes.groupBy("anchor").agg(F.count(F.lit(1)).alias("k"), F.min("n").alias("least")).where((F.col("k") > 1) & (F.col("least") == 1))
