@@ -7,6 +7,8 @@ job reads the whole tables and its work grows with them.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import (
@@ -19,6 +21,7 @@ from postlens.operators import (
     export,
     images,
     ingest,
+    interactions,
     photos,
     search,
     ranking,
@@ -283,6 +286,23 @@ def hashtag_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     return communities.hashtag_topic_clusters(_posts(spark, root))
 
 
+def hashtag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return interactions.hashtag_cooccurrence(_posts(spark, root))
+
+
+def repost_cascades(spark: SparkSession, root: str) -> DataFrame:
+    return interactions.repost_cascades(_posts(spark, root))
+
+
+def coordinated_reposts(spark: SparkSession, root: str) -> DataFrame:
+    return interactions.coordinated_reposts(_posts(spark, root))
+
+
+def pseudonymised_export(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Without a ``secret`` each export gets one of its own, and pseudonyms differ between exports."""
+    return interactions.pseudonymised_export(_posts(spark, root), secret or secrets.token_hex(32))
+
+
 # --- deliveries and search collection -----------------------------------------------
 
 
