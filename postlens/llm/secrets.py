@@ -41,8 +41,8 @@ class Pattern:
 PATTERNS = (
     Pattern("assign", "secret", False,
             r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    Pattern("access", "identifier", False, r"AKIA[A-Z0-9]+", 0, 20),
-    Pattern("hex", "secret", False, r"[0-9a-f]+", 0, 24),
+    Pattern("access", "identifier", False, r"AKIA[A-Z0-9]{16,}"),
+    Pattern("hex", "secret", False, r"[0-9a-f]{24,}"),
     Pattern("user", "identifier", True,
             r"""(?i)\b(user(?:name)?|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@-]+)""", 2, 3),
     Pattern("pass", "secret", True, r"""(?i)\b(pwd|pass|passphrase|pin|private_?key|auth)["']?\x20*[:=]\x20*["']?([^\s"',;]+)""", 2, 4),
@@ -74,9 +74,8 @@ def spans(text: Column, pattern: Pattern) -> Column:
         lambda acc: acc["found"],
     )
     kept = F.transform(F.filter(placed, lambda x: x["counts"] >= pattern.least), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
-    # Most texts hold no match, and one look tells. A bounded repeat looks for the least length where that is the same.
-    look = pattern.regex[:-1] + f"{{{pattern.least - 4 * (pattern.kind == 'access')},}}" if pattern.kind in ("access", "hex") else pattern.regex
-    return F.when(text.rlike(look), kept)
+    # Most texts hold no match, and one look tells.
+    return F.when(text.rlike(pattern.regex), kept)
 
 
 def parts_of(docs: DataFrame) -> DataFrame:

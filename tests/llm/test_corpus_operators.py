@@ -134,6 +134,7 @@ def test_secrets_positions_and_links(spark):
     texts = ODD + [
         'é\U0001f600 token = "abcdef123" and AKIA' + "Q" * 16,
         "token: abc secret=" + "f" * 30,
+        "AKIAAKIA " + "AKIA" * 5 + " bad deed" * 40_000 + " " + "0" * 24,
         "username: alice and nothing else " + prose(1, 3),
         "username: alice pwd: hunter22 at https://db.example.test/x",
         "username: alice " + "x " * 400 + "pwd: hunter22",
