@@ -196,8 +196,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: i
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,40})"), F.lit(1)))
     sample = (
         labelled_texts(docs, labels, "toxic", max_rows)
+        .where(F.lower("text").rlike(r"\p{L}{3}"))  # a test of the words themselves would make Spark extract them twice
         .select((F.col("y") == 1).alias("toxic"), words.alias("words"))
-        .where(F.size("words") > 0)
         .withColumn("copy", F.array_min(F.zip_with("words", F.expr("slice(words, 3, size(words))"), lambda a, b: F.xxhash64(a, b))))
         .dropDuplicates(["copy", "toxic"])
     )
@@ -251,8 +251,14 @@ def weigh_misspellings(lexicon: Lexicon, counts: DataFrame) -> Lexicon:
 
     @F.pandas_udf("int")
     def misspelt(words: pd.Series) -> pd.Series:
-        kinds = [find_terms(w[:-1], lexicon)[1] for w in words]
-        return pd.Series([int(k[0]) // 3 if len(k) and k[0] % 3 == MISSPELT else -1 for k in kinds], dtype="int32")
+        # All words of a batch are read as one text.
+        words = [w[:-1].lower() for w in words]
+        ends = np.cumsum([len(w) + 1 for w in words])
+        starts, kinds = find_terms(" ".join(words), lexicon)
+        near = kinds % 3 == MISSPELT
+        found = np.full(len(words), -1, np.int32)
+        found[np.searchsorted(ends, starts[near], "right")] = kinds[near] // 3
+        return pd.Series(found)
 
     near = (
         counts.where(F.col("term").endswith("$"))
