@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -32,6 +33,25 @@ def test_catalog_upsert_matches_fold_and_is_idempotent(spark, data_dir, tmp_path
     assert rows(catalog.read_catalog_store(spark, store).select(*snapshot.columns)) == want
 
 
+def test_catalog_upsert_repeated_after_a_stop_before_its_mark(spark, tmp_path):
+    at = dt.datetime(2026, 6, 20)
+    layout = "id long, text string, date_path string, user string, status string, created timestamp, published timestamp, count long"
+    snapshot = spark.createDataFrame([(1, "t", "", "a", "", at, None, None), (2, "u", "", "a", "", at, None, None)], layout)
+    events = [(1, 1, "b", "publish"), (1, 2, "a", "delete"), (1, 3, "b", "create"), (2, 4, "b", "create"), (2, 5, "a", "delete")]
+    changes = spark.createDataFrame(
+        [(i, seq, at, user, kind, "new") for i, seq, user, kind in events],
+        "id long, seq long, ts timestamp, user string, kind string, value string",
+    )
+    store = str(tmp_path / "catalog")
+    catalog.create_catalog_store(snapshot, store)
+    for k in range(3):
+        catalog.upsert_catalog_store(spark, store, changes, "2026-06-19T00:00:00Z")
+        left = catalog.read_catalog_store(spark, store).select("id", "user", "published").collect()
+        assert [tuple(r) for r in left] == [(1, "b", None)]
+        # As if the job had stopped after the rows and before the mark.
+        (tmp_path / "catalog" / "applied").rename(tmp_path / f"mark {k}")
+
+
 def test_index_load_skips_indexed_searches(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     posts = read_table(spark, root, "posts")
