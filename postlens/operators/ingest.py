@@ -17,7 +17,7 @@ speed of the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens import schema
@@ -118,16 +118,28 @@ def merge_post_delivery(posts: DataFrame, delivered: DataFrame) -> DataFrame:
     return kept.unionByName(delivered.select(*posts.columns))
 
 
-def refresh_counts_after_delivery(
-    stored_counts: DataFrame, delivered: DataFrame
-) -> DataFrame:
-    """Hashtag counts after a delivery, recomputing only the replaced searches.
+def write_hashtag_counts(posts: DataFrame, store: str) -> None:
+    """Store the hashtag counts of every search in ``posts``, one partition per search.
 
-    Counts of untouched searches are carried over from ``stored_counts``; the
-    replaced searches are counted from the delivered posts alone.
+    Only these searches' partitions are rewritten, each as a whole, so a rerun after
+    a stop gives the same counts. A search without hashtags gets a row without one,
+    which clears what was stored for it.
     """
-    kept = stored_counts.join(replaced_searches(delivered), "dataset_id", "left_anti")
-    return kept.unionByName(count_hashtags(delivered).select(*stored_counts.columns))
+    searches = posts.select("dataset_id").distinct()
+    (
+        searches.join(count_hashtags(posts), "dataset_id", "left")
+        .repartitionByRange("dataset_id", "hashtag")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dataset_id")
+        .parquet(store)
+    )
+
+
+def read_hashtag_counts(spark: SparkSession, store: str) -> DataFrame:
+    """(dataset_id, hashtag, count) of every stored search."""
+    layout = "hashtag string, count long, dataset_id long"
+    return spark.read.schema(layout).parquet(store).where(F.col("hashtag").isNotNull()).select("dataset_id", "hashtag", "count")
 
 
 # --- reference SQL (DuckDB) stating what each query returns ----------------------

@@ -31,6 +31,7 @@ from postlens.operators import (
     summary,
 )
 from postlens.plans import report
+from postlens.session import work_dir
 from postlens.sources.tables import read_table
 from postlens.streaming import streams
 
@@ -323,11 +324,11 @@ def merge_post_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_counts_after_delivery(spark: SparkSession, root: str) -> DataFrame:
-    posts = _posts(spark, root)
-    delivered = ingest.ingest_post_files(
-        read_table(spark, root, "post_lines"), read_table(spark, root, "searches")
-    )
-    return ingest.refresh_counts_after_delivery(entities.count_hashtags(posts), delivered)
+    """Store the archive's hashtag counts, then rewrite those of the searches that the delivery replaces."""
+    store = work_dir(spark, "hashtag_counts")
+    ingest.write_hashtag_counts(_posts(spark, root), store)
+    ingest.write_hashtag_counts(ingest_post_files(spark, root), store)
+    return ingest.read_hashtag_counts(spark, store)
 
 
 def collect_search_datasets(spark: SparkSession, root: str) -> DataFrame:

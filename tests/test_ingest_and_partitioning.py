@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from posts_builder import post, posts_df
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
 
-def test_every_outcome(spark):
+def test_every_outcome(spark, tmp_path):
     known, unknown = "data/202603011200-abc/tweets.json", "data/nowhere/tweets.json"
     # Made-up raw lines: a post, a re-delivery, a byte-order mark, blanks, a
     # truncated object, a rate-limit notice, a string id, and an unknown folder.
@@ -50,8 +51,17 @@ def test_every_outcome(spark):
                            post(13, 0, id=8, entities={"hashtags": [{"text": "keep"}]})])
     merged = ingest.merge_post_delivery(old, delivered)
     assert sorted(tuple(r) for r in entities.count_hashtags(merged).collect()) == [(11, "x", 1), (13, "keep", 1)]
-    refreshed = ingest.refresh_counts_after_delivery(entities.count_hashtags(old), delivered)
-    assert sorted(tuple(r) for r in refreshed.collect()) == [(11, "x", 1), (13, "keep", 1)]
+    store = str(tmp_path / "counts")
+    ingest.write_hashtag_counts(old, store)
+    untouched = sorted(os.listdir(f"{store}/dataset_id=13"))
+    for _ in range(2):  # a rerun gives the same counts
+        ingest.write_hashtag_counts(delivered, store)
+        refreshed = ingest.read_hashtag_counts(spark, store).collect()
+        assert sorted(tuple(r) for r in refreshed) == [(11, "x", 1), (13, "keep", 1)]
+    assert sorted(os.listdir(f"{store}/dataset_id=13")) == untouched
+    # A delivery without hashtags clears the counts of its search.
+    ingest.write_hashtag_counts(posts_df(spark, [post(11, 0, id=1)]), store)
+    assert [tuple(r) for r in ingest.read_hashtag_counts(spark, store).collect()] == [(13, "keep", 1)]
 
 
 rows_strategy = st.lists(
