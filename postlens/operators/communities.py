@@ -41,7 +41,7 @@ def mention_pagerank(posts: DataFrame, damping: float = 0.85) -> DataFrame:
     )
 
 
-def hashtag_label_propagation(posts: DataFrame, rounds: int = 10) -> DataFrame:
+def hashtag_label_propagation(posts: DataFrame) -> DataFrame:
     """Hashtag communities from the author-hashtag edge list.
 
     Two hashtags are close when the same authors use them. Labels travel
@@ -55,14 +55,14 @@ def hashtag_label_propagation(posts: DataFrame, rounds: int = 10) -> DataFrame:
         .select("dataset_id", F.col("hashtag").alias("item"), F.col("user").alias("context"),
                 F.lit(1).cast("long").alias("weight"))
     )
-    labels = bipartite_label_propagation(edges, rounds=rounds)
+    labels = bipartite_label_propagation(edges)
     sizes = labels.groupBy("dataset_id", "community").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, ["dataset_id", "community"]).select(
         "dataset_id", F.col("item").alias("hashtag"), "community", "size"
     )
 
 
-def hashtag_topic_clusters(posts: DataFrame, rounds: int = 10) -> DataFrame:
+def hashtag_topic_clusters(posts: DataFrame) -> DataFrame:
     """Topics of hashtags used together in the same posts or by the same authors.
 
     Each hashtag links to the posts and the authors using it; a shared post
@@ -80,7 +80,7 @@ def hashtag_topic_clusters(posts: DataFrame, rounds: int = 10) -> DataFrame:
         F.concat(F.lit("user:"), F.col("user")).alias("context"),
         F.lit(1).cast("long").alias("weight"),
     )
-    labels = bipartite_label_propagation(by_post.unionByName(by_author), rounds=rounds)
+    labels = bipartite_label_propagation(by_post.unionByName(by_author))
     counts = occ.groupBy("dataset_id", F.col("hashtag").alias("item")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postlens.functions.expressions import strip_space
 from postlens.operators.entities import COUNT_HASHTAGS_SQL, count_hashtags
 from postlens.operators.ordering import dense_position
+from postlens.session import ensure_checkpoint_dir
 
 
 def request_datasets(requests: DataFrame, searches: DataFrame) -> DataFrame:
@@ -49,8 +50,10 @@ def compare_hashtags(posts: DataFrame, searches: DataFrame, requests: DataFrame)
     search and shared by every request naming it.
     """
     ds = request_datasets(requests, searches)
-    counts = count_hashtags(posts)
-    hits = counts.join(ds, "dataset_id")
+    ensure_checkpoint_dir(posts.sparkSession)
+    asked = posts.join(ds.select("dataset_id").distinct(), "dataset_id", "left_semi")
+    # Stored once: the counts are needed for the ranks and again for the grid.
+    hits = count_hashtags(asked).join(ds, "dataset_id").checkpoint()
     tags = hits.groupBy("request_id", "hashtag").agg(
         F.coalesce(F.sum(F.when(F.col("is_base"), F.col("count"))), F.lit(0))
         .cast("long")

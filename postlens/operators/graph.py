@@ -228,20 +228,22 @@ def _majority(votes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def bipartite_label_propagation(
-    edges: DataFrame, rounds: int = 10
-) -> DataFrame:
+def bipartite_label_propagation(edges: DataFrame) -> DataFrame:
     """Communities of ``item`` nodes linked through ``context`` nodes.
 
     ``edges`` has (dataset_id, item, context, weight). Items start with their
     own name as label; each round every context adopts the majority label of its
     items, then every item the majority label of its contexts (ties to the
-    smallest label). Returns (dataset_id, item, community).
+    smallest label), until no label changes. That point is always reached: a step
+    never lowers the weight of edges whose ends agree, and where the weight stays
+    equal labels only get smaller. Weights are whole numbers.
+    Returns (dataset_id, item, community).
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.groupBy(G, "item", "context").agg(F.sum("weight").alias("weight")).checkpoint()
     labels = e.select(G, "item").distinct().withColumn("label", F.col("item")).checkpoint()
-    for _ in range(rounds):
+    changed = 1
+    while changed:
         ctx = _majority(e.join(labels, [G, "item"]).select(G, "context", "label", "weight"), "context")
         new = _majority(
             e.join(ctx, [G, "context"]).select(G, "item", "label", "weight"), "item"
@@ -254,6 +256,4 @@ def bipartite_label_propagation(
             .count()
         )
         labels = new
-        if changed == 0:
-            break
     return labels.withColumnRenamed("label", "community")
