@@ -33,6 +33,10 @@ QUOTED_WEIGHT = 0.2
 QUOTES = "\"“”„«»‹›"
 #: Signs that count as letters when they stand between letters, as in "id*ot".
 MASKS = "*@$!"
+#: Share of the learned terms that may owe their place to chance.
+MAX_CHANCE = 0.1
+#: Each mask orders the hashes of a text's word pairs anew; near copies share the first of most orders.
+COPY_MASKS = (0, 0x5A3C96E10F784B2D, 0x2DC3A5691E87F0B4, 0x71E8D20BC64F93A5)
 WORD, STEM, MISSPELT = 0, 1, 2
 
 
@@ -184,13 +188,14 @@ def score(text: Column, lexicon: Lexicon) -> Column:
     return toxicity(text)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: int = 300, min_share: float = 0.02) -> Lexicon:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: int = 300) -> Lexicon:
     """Lexicon learned from up to ``max_rows`` rows of ``labels`` (doc_id, toxic).
 
     Every word and every stem of four to eight letters is counted once per document;
-    near copies, which share the smallest hash of their word pairs, count as one. A term
-    is kept if ``min_share`` of the toxic documents use it, far more than chance allows
-    for as many terms as were tried, and almost no clean ones do.
+    near copies, which share the first hash of their word pairs in one of several orders,
+    count as one. A term is kept if almost no clean documents use it and so many toxic ones
+    that chance explains at most ``MAX_CHANCE`` of the terms kept. No share of all toxic
+    documents is asked for, so the words of a language with few documents are learned too.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,40})"), F.lit(1)))
@@ -198,9 +203,11 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: i
         labelled_texts(docs, labels, "toxic", max_rows)
         .where(F.lower("text").rlike(r"\p{L}{3}"))  # a test of the words themselves would make Spark extract them twice
         .select((F.col("y") == 1).alias("toxic"), words.alias("words"))
-        .withColumn("copy", F.array_min(F.zip_with("words", F.expr("slice(words, 3, size(words))"), lambda a, b: F.xxhash64(a, b))))
-        .dropDuplicates(["copy", "toxic"])
+        .withColumn("pairs", F.zip_with("words", F.expr("slice(words, 3, size(words))"), lambda a, b: F.xxhash64(a, b)))
+        .select("toxic", "words", *[F.array_min(F.transform("pairs", lambda x: x.bitwiseXOR(F.lit(mask)))).alias(f"copy{k}") for k, mask in enumerate(COPY_MASKS)])
     )
+    for k in range(len(COPY_MASKS)):
+        sample = sample.dropDuplicates([f"copy{k}", "toxic"])
     stems = F.flatten(F.transform(
         "words", lambda w: F.transform(F.sequence(F.lit(4), F.greatest(F.lit(4), F.least(F.lit(8), F.length(w) - 1))),
                                        lambda n: F.substring(w, F.lit(1), n))
@@ -216,12 +223,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: i
     if not rows["t"]:
         return Lexicon([], np.zeros((0, 3)))
     base = (rows["t"] + 1) / (rows["n"] + 2)
-    spread = counts.groupBy(F.least(F.col("t") + F.col("c"), F.lit(30)).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    seen = {r["k"]: r["n"] for r in spread.collect()}
-    least = next((k for k in range(2, 30) if base**k * sum(n for d, n in seen.items() if d >= k) < 0.5), 30)
-    least = max(least, min_share * rows["t"])
+    telling = F.col("c") * 20 <= F.col("t")
+    spread = (
+        counts.groupBy(F.least(F.col("t") + F.col("c"), F.lit(30)).alias("k"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(telling).alias("telling"))
+        .collect()
+    )
+    by_chance = lambda k: sum(base ** r["k"] * r["n"] for r in spread if r["k"] >= k)
+    found = lambda k: sum(r["telling"] for r in spread if r["k"] >= k)
+    least = next((k for k in range(2, 30) if by_chance(k) < MAX_CHANCE * found(k)), 30)
     kept = (
-        counts.where((F.col("t") >= least) & (F.col("c") * 20 <= F.col("t")) & (F.length("term") >= 4))
+        counts.where((F.col("t") >= least) & telling & (F.length("term") >= 4))
         .orderBy(F.desc("t"), F.length("term"), "term")
         .limit(20 * max_terms)
         .collect()

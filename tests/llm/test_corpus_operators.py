@@ -208,6 +208,17 @@ def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     assert toxicity.remove_toxic(docs, nothing).count() == len(cases)
 
 
+def test_toxic_words_of_a_small_language_are_learned(spark):
+    r = random.Random(1)
+    word = lambda: "".join(r.choice("bdfglmnprstv") + r.choice("aeiou") for _ in range(4))
+    vocabulary = [word() for _ in range(3000)]
+    insult = lambda k: "" if k % 8 else "skrimpfop" if k % 480 == 0 else "grubwitch"
+    texts = [" ".join(r.choices(vocabulary, k=12) + [insult(k)]) for k in range(2880)]
+    labels = spark.createDataFrame([(k, int(k % 8 == 0)) for k in range(2880)], "doc_id long, toxic int")
+    found = {t for t, _ in toxicity.fit(documents(spark, texts), labels).terms}
+    assert {"skrimpfop", "grubwitch"} <= found and len(found) <= 4
+
+
 def test_quality_and_language_on_held_out_rows(spark):
     from pyspark.sql import functions as F
 
