@@ -1,11 +1,12 @@
 """Benchmark decontamination by template canonicalisation.
 
 Numbers, units and names inside sentences become typed placeholders, so a question
-whose figures or people were changed keeps its template. Windows of five template
-words are hash-joined with those of the benchmark; matches along one alignment must
-then fill the slots consistently: one value of the item stands for one value of the
-document. An item is found in a document when consistent alignments cover at least
-0.8 of its windows.
+whose figures or people were changed keeps its template. A capital at the start of a
+sentence may mean a name or not, so windows with such a word are taken in both forms.
+Windows of five template words are hash-joined with those of the benchmark; matches
+along one alignment must then fill the slots consistently: one value of the item stands
+for one value of the document. An item is found in a document when consistent
+alignments cover at least 0.8 of its windows.
 
 The benchmark may have any size. What every task holds of it is a bitmap of fixed
 size that lets through the few windows worth shuffling; the join itself is exact.
@@ -63,25 +64,41 @@ class WordCodes(dict):
         return code
 
 
-def template_windows(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(window hashes, which of them say enough, which words are slots) of a text."""
+def template_windows(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(window hashes, which of them say enough, first word of each, its slots as bits) of a text.
+
+    Every capitalised first word of a sentence gives its windows twice, as a word and as a name.
+    """
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     flag = (code & np.uint64(15)).astype(np.int64)
     number = flag & NUMBER > 0
     first = np.append(True, flag[:-1] & ENDS > 0)
     unit = (flag & UNIT > 0) & np.append(False, number[:-1])
-    name = (flag & CAPITAL > 0) & ~first & ~number & ~unit
-    slot = number | name | unit
+    capital = (flag & CAPITAL > 0) & ~number & ~unit
+    name, either = capital & ~first, capital & first
+    slot = (number | name | unit).astype(np.int64)
     word = code & ~np.uint64(15)
     word[number], word[unit], word[name] = SLOT_NUMBER, SLOT_UNIT, SLOT_NAME
     n = min(WINDOW_WORDS, len(words))
     count = len(words) - n + 1
-    hashes, plain = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+
+    def mixed(hashes: np.ndarray, following: np.ndarray | np.uint64) -> np.ndarray:
+        hashes = (hashes ^ following) * np.uint64(0x9E3779B97F4A7C15)
+        return hashes ^ hashes >> np.uint64(29)
+
+    hashes, slots = np.zeros(count, np.uint64), np.zeros(count, np.int64)
+    # Windows with a first word read as a name: where they start, their hashes and slots.
+    at, named, filled = np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for k in range(n):
-        hashes = (hashes ^ word[k : k + count]) * np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
-        plain += ~slot[k : k + count]
-    return hashes, plain >= min(MIN_PLAIN_WORDS, n), slot
+        new, again = np.flatnonzero(either[k : k + count]), either[at + k]
+        branch = mixed(np.concatenate([hashes[new], named[again]]), np.uint64(SLOT_NAME))
+        branch_filled = np.concatenate([slots[new], filled[again]]) | 1 << k
+        branch_at = np.concatenate([new, at[again]])
+        named, filled = mixed(named, word[at + k]), filled | slot[at + k] << k
+        hashes, slots = mixed(hashes, word[k : k + count]), slots | slot[k : k + count] << k
+        at, named, filled = np.concatenate([at, branch_at]), np.concatenate([named, branch]), np.concatenate([filled, branch_filled])
+    slots = np.concatenate([slots, filled])
+    return np.concatenate([hashes, named]), n - np.bitwise_count(slots) >= min(MIN_PLAIN_WORDS, n), np.concatenate([np.arange(count), at]), slots
 
 
 def _windows(texts: DataFrame, id_col: str, bitmap: np.ndarray | None = None) -> DataFrame:
@@ -95,14 +112,14 @@ def _windows(texts: DataFrame, id_col: str, bitmap: np.ndarray | None = None) ->
                 words = text.split() if text else []
                 if not words:
                     continue
-                hashes, said, slot = template_windows(words, codes)
+                hashes, said, starts, filled = template_windows(words, codes)
                 if bitmap is not None:
                     k = hashes & np.uint64(BITMAP_SIZE - 1)
                     said &= (bitmap[k >> np.uint64(3)] >> (k & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                for p in np.flatnonzero(said).tolist():
+                for p, bits in zip(starts[said].tolist(), filled[said].tolist()):
                     ids.append(key)
                     at.append(p)
-                    slots.append([words[q].strip(PUNCTUATION).lower() for q in range(p, min(p + WINDOW_WORDS, len(words))) if slot[q]])
+                    slots.append([words[p + q].strip(PUNCTUATION).lower() for q in range(WINDOW_WORDS) if bits >> q & 1])
                 windows.append(hashes[said].view(np.int64))
             if ids:
                 yield pd.DataFrame({"doc_id": ids, "window": np.concatenate(windows), "at": at, "slots": slots})

@@ -190,6 +190,18 @@ def test_benchmark_items_and_changed_figures_are_found(spark):
     assert decontaminate.remove_contaminated(documents(spark, texts), items).count() == len(texts) - 2
 
 
+def test_benchmark_names_at_the_start_of_sentences(spark):
+    question = (
+        "Natalia sold clips to 48 friends in April. Natalia then sold half as many in May. "
+        "How many clips did Natalia sell altogether?"
+    )
+    short = "Where does the old river end?"
+    texts = [question.replace("Natalia", "Maria"), "A heading without a stop\n" + short, question, prose(3, 60)]
+    items = spark.createDataFrame([(1, question), (2, short)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["changed"] for r in decontaminate.find_items(documents(spark, texts), items).collect()}
+    assert found == {(0, 1): True, (1, 2): False, (2, 1): False}
+
+
 def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     insults = ["grubwit", "snarloaf", "blunderpig"]
     texts = [prose(k, 80) + " you" + (f" {insults[k % 3]} {insults[(k + 1) % 3]}" if k % 5 == 0 else "") for k in range(300)]
