@@ -5,8 +5,9 @@ whose figures or people were changed keeps its template. A capital at the start
 sentence may mean a name or not, so windows with such a word are taken in both forms.
 Windows of five template words are hash-joined with those of the benchmark; matches
 along one alignment must then fill the slots consistently: one value of the item stands
-for one value of the document. An item is found in a document when consistent
-alignments cover at least 0.8 of its windows.
+for one value of the document, the most frequent one, and windows that say otherwise
+do not count. An item is found in a document when the others cover at least 0.8 of its
+windows.
 
 The benchmark may have any size. What every task holds of it is a bitmap of fixed
 size that lets through the few windows worth shuffling; the join itself is exact.
@@ -18,6 +19,8 @@ are left out on both sides; copies of an item are found like the item.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -131,6 +134,18 @@ def _windows(texts: DataFrame, id_col: str, bitmap: np.ndarray | None = None) ->
     )
 
 
+def consistent(windows: list[dict]) -> dict:
+    """Windows of an alignment whose slots all hold the most frequent value for the item's value.
+
+    Among equally frequent values the unchanged one is taken, then the last in order.
+    """
+    fills = [[(f["item_slots"], f["slots"]) for f in w["fills"]] for w in windows]
+    votes = Counter(f for fill in fills for f in fill)
+    chosen = dict(sorted(votes, key=lambda f: (votes[f], f[0] == f[1], f)))  # the last one stays
+    kept = [k for k, fill in enumerate(fills) if all(chosen[a] == b for a, b in fill)]
+    return {"found": sorted({windows[k]["item_at"] for k in kept}), "changed": any(a != b for k in kept for a, b in fills[k])}
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
     """(doc_id, item_id, covered, changed): benchmark items found in documents.
 
@@ -145,16 +160,29 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
     bitmap[places.toPandas()["k"].to_numpy()] = 1
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n"))
     pairs = F.arrays_zip("item_slots", "slots")
+
+    @F.pandas_udf("found array<int>, changed boolean")
+    def settle(alignments: pd.Series) -> pd.DataFrame:
+        nothing = {"found": None, "changed": None}
+        return pd.DataFrame([nothing if a is None else consistent(a) for a in alignments], columns=["found", "changed"])
+
     aligned = (
         _windows(docs, "doc_id", np.packbits(bitmap, bitorder="little"))
         .join(items, "window")
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("fills"))
-        # One value of the item must stand for one value of the document.
-        .where(F.size("fills") == F.size(F.array_distinct(F.transform("fills", lambda x: x["item_slots"]))))
+        .agg(F.collect_set(F.struct("item_at", pairs.alias("fills"))).alias("windows"))
+        .withColumn("fills", F.array_distinct(F.flatten("windows.fills")))
+        # Only alignments in which one value of the item stands for several need their windows sorted out.
+        .withColumn("mixed", F.size("fills") > F.size(F.array_distinct("fills.item_slots")))
+        .withColumn("settled", settle(F.when(F.col("mixed"), F.col("windows"))))
     )
     return (
-        aligned.select("doc_id", "item_id", F.explode("found").alias("item_at"), F.exists("fills", lambda x: x["item_slots"] != x["slots"]).alias("changed"))
+        aligned.select(
+            "doc_id",
+            "item_id",
+            F.explode(F.when(F.col("mixed"), F.col("settled.found")).otherwise(F.col("windows.item_at"))).alias("item_at"),
+            F.when(F.col("mixed"), F.col("settled.changed")).otherwise(F.exists("fills", lambda x: x["item_slots"] != x["slots"])).alias("changed"),
+        )
         .groupBy("doc_id", "item_id")
         .agg(F.countDistinct("item_at").alias("found"), F.every("changed").alias("changed"))
         .join(sizes, "item_id")

@@ -202,6 +202,15 @@ def test_benchmark_names_at_the_start_of_sentences(spark):
     assert found == {(0, 1): True, (1, 2): False, (2, 1): False}
 
 
+def test_one_conflicting_figure_does_not_hide_a_long_item(spark):
+    question = f"{prose(11, 30)} she packs 2 pens and 2 books {prose(12, 30)}"
+    texts = [question.replace("2 pens and 2", "3 pens and 5"), question.replace("2 books", "5 books"), question]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = {r["doc_id"]: (r["covered"], r["changed"]) for r in decontaminate.find_items(documents(spark, texts), items).collect()}
+    assert set(found) == {0, 1, 2} and found[0][1] and found[2] == (1.0, False)
+    assert 0.8 <= found[0][0] < 1 and 0.8 <= found[1][0] < 1
+
+
 def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     insults = ["grubwit", "snarloaf", "blunderpig"]
     texts = [prose(k, 80) + " you" + (f" {insults[k % 3]} {insults[(k + 1) % 3]}" if k % 5 == 0 else "") for k in range(300)]
