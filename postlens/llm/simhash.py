@@ -13,7 +13,8 @@ blocks that report only the links needed to connect them.
 
 Defined results: a text without words, null or empty, has fingerprint zero and is
 linked like any other; a text with fewer words than a shingle is one shingle;
-rows with equal ids are one document; an empty table gives an empty one.
+a group in which no row has an id has a null one; of every group exactly one row is
+kept, also where ids are null or repeated; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.blocks import block_pairs, compare_blocks, spanning_links
 from postlens.operators.graph import star_components
-from postlens.session import ensure_checkpoint_dir
+from postlens.session import ensure_checkpoint_dir, work_dir
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -119,6 +120,15 @@ def close_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return compare_blocks(block_pairs(keyed, ["key"], "fp", BLOCK), compare, "src long, dst long").distinct()
 
 
+def classes(marked: DataFrame, first: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """(fp, first, component): the group of every fingerprint, with the smallest ``first`` among its rows."""
+    distinct = marked.groupBy("fp").agg(F.min(first).alias("first")).checkpoint()
+    parts = star_components(close_fingerprints(distinct.select("fp"), max_bits))
+    return distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp")
+    )
+
+
 def groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -127,19 +137,26 @@ def groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = docs.select("doc_id", fingerprint(F.col("text"), words).alias("fp")).checkpoint()
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    parts = star_components(close_fingerprints(distinct.select("fp"), max_bits))
-    classes = distinct.join(parts.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
-    )
-    named = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    names = classes.join(named, "component").select("fp", "component_id").checkpoint()
+    grouped = classes(marked, F.col("doc_id"), max_bits)
+    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    names = grouped.join(named, "component").select("fp", "component_id").checkpoint()
     return marked.join(names, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group, the one with the smallest id; all columns as they were."""
-    kept = groups(docs, words, max_bits).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each group, the one with the smallest id; all columns as they were.
+
+    Rows are told apart by a number of their own, since ids may be null or repeated.
+    They are stored with it, so that a row keeps its number when it is read again.
+    """
+    spark = docs.sparkSession
+    folder = work_dir(spark, "near_duplicates")
+    ensure_checkpoint_dir(spark)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    marked = rows.select("_row", "doc_id", fingerprint(F.col("text"), words).alias("fp"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = classes(marked, order, max_bits).groupBy("component").agg(F.min("first")["_row"].alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -74,6 +74,12 @@ def test_simhash_groups_equal_brute_force(spark):
     assert kept.count() == len(set(union_find(len(texts), links))) and kept.columns == documents(spark, texts).columns
 
 
+def test_one_row_is_kept_without_ids_and_with_repeated_ones(spark):
+    rows = [(None, prose(20, 60)), (None, prose(21, 60)), (1, prose(22, 60)), (1, prose(22, 60)), (None, prose(22, 60)), (2, prose(23, 60)), (2, prose(24, 60))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({r for r in rows if r != rows[4]}, key=str)
+
+
 def test_large_buckets_in_blocks_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 8)
     r = random.Random(3)
