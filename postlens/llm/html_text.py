@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold text for a reader of the page's article.
 UNSEEN = frozenset("script style noscript template head title iframe object svg canvas select textarea".split())
+#: Elements that can stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 #: Elements that stand within a line; all others end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -73,7 +75,14 @@ class LeafBlocks(HTMLParser):
             ]))
         self.pieces, self.linked = [], 0
 
+    def end_head(self) -> None:
+        """Ends a head without an end tag, and what was left open in it."""
+        k = next((k for k, (t, _) in enumerate(self.open) if t == "head"), len(self.open))
+        del self.open[k:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.end_head()
         if tag not in INLINE:
             self.end_block()
         elif tag == "br":
@@ -191,6 +200,13 @@ def example_pages() -> list[tuple[str, set[str]]]:
         "legal": f"&copy; The Paper &middot; {other[:50]}",
     }
     body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{t}</p>" for t in article[1:])
+    # Articles have lists, subheadings, quotes and tables of their own.
+    parts = ["What was agreed", "Repairs to the bridge", "A new roof for the school.", long[:45], "Nobody was against it.", "Year", "Cost", "2031", f"{long[:-1]} or so, if the money lasts until then"]
+    rich = body + (
+        f"<h2>{parts[0]}</h2><p>{long}</p><ul><li>{parts[1]}</li><li>{parts[2]}</li></ul><h3>{parts[3]}</h3><p>{long}</p>"
+        f"<blockquote><p>{parts[4]}</p></blockquote><ol><li>{parts[1]}</li></ol>"
+        f"<table><tr><th>{parts[5]}</th><th>{parts[6]}</th></tr><tr><td>{parts[7]}</td><td>{parts[1]}</td></tr></table><p>{parts[8]}</p>"
+    )
     containers = [
         ("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"), ("<body>", ""),
         ('<div class="article-body">', "</div>"), ('<div id="content">', "</div>"), ('<div class="post entry">', "</div>"),
@@ -211,8 +227,9 @@ def example_pages() -> list[tuple[str, set[str]]]:
     inside = ["", f"<div class=\"ad\">{extra['advert']}</div>", f"<aside>{extra['links']}</aside>", f"<form class=\"newsletter\">{extra['form']}</form>"]
     pages = []
     for k, ((start, end), (top, bottom)) in enumerate(product(containers, list(zip(before, after)))):
-        half = body.index("<p>Yes.")
-        pages.append((top + start + body[:half] + inside[k // 4 % len(inside)] + body[half:] + end + bottom, set(article)))
+        for text in (body, rich):
+            half = text.index("<p>Yes.")
+            pages.append((top + start + text[:half] + inside[k // 4 % len(inside)] + text[half:] + end + bottom, {*article, *parts}))
     return pages
 
 

@@ -290,6 +290,19 @@ def test_main_text_of_pages(spark):
     assert [got[k] for k in range(6)] == [main, main, "", "", "", main]
 
 
+def test_main_text_after_an_open_head_and_with_lists():
+    model = html_text.fit(html_text.example_pages())
+    article = (
+        "<article><h1>Rain</h1><p>It rained for a whole week.</p><h3>Where it fell</h3><ul><li>In the north</li><li>By the sea</li></ul>"
+        "<blockquote>We were wet.</blockquote><table><tr><td>Monday</td><td>4 mm</td></tr></table><p>Then it stopped.</p></article>"
+    )
+    menu = '<nav><ul><li><a href="/">Home</a></li></ul></nav>'
+    want = ["Rain", "It rained for a whole week.", "Where it fell", "In the north", "By the sea", "We were wet.", "Monday", "4 mm", "Then it stopped."]
+    for start in ("<html><head><title>T</title><body>", "<html><head><title>T</title>", "<html><head><title>T</title></head><body>"):
+        blocks = html_text.leaf_blocks(start + menu + article + "<footer>Someone</footer>")
+        assert [b.text for b, label in zip(blocks, model.decode(blocks)) if label] == want
+
+
 @pytest.mark.parametrize("run", [
     simhash.groups, repeats.remove_repeats, secrets.find_secrets, secrets.redact, mixing.take_counts, mixing.mix,
 ])
