@@ -10,8 +10,10 @@ from postlens.llm import (
     embeddings,
     html_text,
     language,
+    line_cleaning,
     mixing,
     quality,
+    ranked_search,
     repeats,
     secrets,
     simhash,
@@ -96,3 +98,14 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without long passages that occur elsewhere too."""
     return repeats.remove_repeats(read_table(spark, root, "documents")).drop("kept")
+
+
+def rank_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def judge_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept once its failing lines are gone."""
+    docs = read_table(spark, root, "documents")
+    return docs.select("doc_id", line_cleaning.judged(F.col("text")).alias("judged")).select("doc_id", "judged.*")
