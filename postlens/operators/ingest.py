@@ -44,7 +44,9 @@ def classify_lines(post_lines: DataFrame, searches: DataFrame) -> DataFrame:
 
     A line is well formed if the whole of it is one JSON value. A post is an object
     with an integer id of 64 bits; larger ones cannot be stored and are not posts.
+    Of a repeated key the last value counts, here as in parsing.
     """
+    post_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     first = Window.partitionBy("path", "line_no").orderBy("arrived_at")
     known = searches.where(F.col("date_path") != "").groupBy("date_path").agg(
         F.min("id").alias("search_id")

@@ -25,7 +25,9 @@ from postlens.operators import (
     photos,
     search,
     ranking,
+    retention,
     sampling,
+    sightings,
     similarity,
     sketches,
     summary,
@@ -129,6 +131,10 @@ def mention_degrees(spark: SparkSession, root: str) -> DataFrame:
     return accounts.mention_degrees(_posts(spark, root))
 
 
+def mentioned_account_state(spark: SparkSession, root: str) -> DataFrame:
+    return sightings.mentioned_account_state(_posts(spark, root))
+
+
 # --- ranked lists ------------------------------------------------------------------
 
 
@@ -206,6 +212,13 @@ def search_progress(spark: SparkSession, root: str) -> DataFrame:
     return catalog.search_progress(read_table(spark, root, "catalog_changes"))
 
 
+def purge_deleted_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Store the archive by search in a fresh folder, then remove the deleted searches from it."""
+    store = work_dir(spark, "archive")
+    retention.create_archive_store({name: read_table(spark, root, name) for name in retention.STORED}, store)
+    return retention.purge_deleted_searches(spark, store, read_table(spark, root, "catalog_changes"), "first")
+
+
 # --- exports and samples -----------------------------------------------------------
 
 

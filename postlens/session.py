@@ -59,6 +59,12 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_root(spark)}/postlens/{purpose}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def drop_work_dir(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run got from ``work_dir`` and no longer reads."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

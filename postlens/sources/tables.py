@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlens import schema
 
@@ -19,21 +20,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_posts_json(spark: SparkSession, path: str, dataset_id: int | None = None) -> DataFrame:
+def read_posts_json(
+    spark: SparkSession, path: str, dataset_id: int | None = None, set_aside: str | None = None
+) -> DataFrame:
     """Scan JSON-lines post files into typed posts.
 
-    Malformed lines are kept as all-null rows (PERMISSIVE mode) so they can be
-    counted and set aside instead of failing the job. With ``dataset_id`` the
-    posts get that id and a ``seq`` from their file order: files are read in
-    name order and rows keep their order within a file.
+    A malformed line fails the job. With a folder in ``set_aside`` such lines are
+    written there instead, as (file, line) rows, and the posts are those of all other
+    lines; blank lines are skipped either way. With ``dataset_id`` the posts get that
+    id and a ``seq`` from their file order: files are read in name order and rows keep
+    their order within a file.
     """
-    raw = spark.read.schema(schema.POST_FIELDS).option("mode", "PERMISSIVE").json(path)
+    if set_aside is None:
+        raw = spark.read.schema(schema.POST_FIELDS).option("mode", "FAILFAST").json(path)
+    else:
+        text = spark.read.text(path).where(~F.col("value").rlike(r"^\s*$"))
+        layout = StructType([*schema.POST_FIELDS.fields, StructField("_malformed", StringType())])
+        post = F.from_json("value", layout, {"columnNameOfCorruptRecord": "_malformed"})
+        parsed = text.select("_metadata", "value", post.alias("post"))
+        broken = F.col("post").isNull() | F.col("post._malformed").isNotNull()
+        parsed.where(broken).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line")).write.parquet(set_aside)
+        raw = parsed.where(~broken).select("_metadata", "post.*").drop("_malformed")
     if dataset_id is None:
-        return raw
+        return raw.select(*schema.POST_FIELD_NAMES)
     # File order is (file name, split offset, row within the split); the row id
     # grows within a task, so the three give every line a stable position.
     ordered = raw.select(
-        "*",
+        *schema.POST_FIELD_NAMES,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),

@@ -17,6 +17,9 @@ TABLES = [
     "fingerprints",
     "sample_requests",
     "compare_requests",
+    "posts_copy",
+    "photo_fetches",
+    "live_posts",
 ]
 
 

@@ -28,6 +28,7 @@ def test_every_outcome(spark, tmp_path):
         (known, 5, T0, '{"limit": {"track": 5}}'),
         (known, 6, T0, '{"id": "7", "text": "string id"}'),
         (known, 7, T0, '[1, 2, 3]'),
+        (known, 8, T0, '{"id": 5, "a": 1, "a": 2, "id": 6}'),
         (unknown, 0, T0, '{"id": 4}'),
     ]
     raw = spark.createDataFrame(lines, "path string, line_no long, arrived_at timestamp, line string")
@@ -43,10 +44,11 @@ def test_every_outcome(spark, tmp_path):
         (known, 5, T0): "not_post",
         (known, 6, T0): "not_post",
         (known, 7, T0): "not_post",
+        (known, 8, T0): "post",
         (unknown, 0, T0): "unknown_search",
     }
     delivered = ingest.ingest_post_files(raw, searches)
-    assert sorted((r.dataset_id, r.seq, r.id) for r in delivered.collect()) == [(11, 0, 1), (11, 1, 2)]
+    assert sorted((r.dataset_id, r.seq, r.id) for r in delivered.collect()) == [(11, 0, 1), (11, 1, 2), (11, 8, 6)]
     old = posts_df(spark, [post(11, 0, id=9, entities={"hashtags": [{"text": "old"}]}),
                            post(13, 0, id=8, entities={"hashtags": [{"text": "keep"}]})])
     merged = ingest.merge_post_delivery(old, delivered)

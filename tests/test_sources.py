@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pytest
+
 from postlens.operators import entities, export, photos
 from postlens.sources import tables
 from posts_builder import post, posts_df
@@ -30,6 +32,24 @@ def test_json_lines_round_trip_keeps_order_and_values(spark, tmp_path):
     assert sorted(entities.count_hashtags(back).collect()) == sorted(entities.count_hashtags(df).collect())
 
 
+def test_malformed_lines_fail_or_are_set_aside(spark, tmp_path):
+    (tmp_path / "posts").mkdir()
+    # Made-up lines: two posts around a truncated one, a blank one and one that is no object.
+    (tmp_path / "posts" / "a.json").write_text('{"id": 1, "text": "a"}\n{"id": 2, "te\n\n[3]\n{"id": 4, "text": "d"}\n')
+    with pytest.raises(Exception, match="MALFORMED|Malformed|malformed"):
+        tables.read_posts_json(spark, str(tmp_path / "posts")).collect()
+    posts = tables.read_posts_json(spark, str(tmp_path / "posts"), 9, str(tmp_path / "aside"))
+    assert sorted((r.dataset_id, r.seq, r.id, r.text) for r in posts.collect()) == [(9, 0, 1, "a"), (9, 1, 4, "d")]
+    assert sorted(r.line for r in spark.read.parquet(str(tmp_path / "aside")).collect()) == ["[3]", '{"id": 2, "te']
+
+
+def test_user_urls_are_missing_only_without_a_user(spark):
+    urls = lambda *found: {"entities": {"url": {"urls": [{"expanded_url": u} for u in found]}}}
+    users = [None, {}, {"entities": {}}, {"entities": {"url": {}}}, urls(), urls(None, ""), urls("http://a", None, "", "http://b")]
+    flat = export.posts_csv_export(posts_df(spark, [post(1, k, user=u) for k, u in enumerate(users)]))
+    assert {r.seq: r.user_urls for r in flat.collect()} == {0: None, 1: "", 2: "", 3: "", 4: "", 5: "", 6: "http://a http://b"}
+
+
 def test_count_csv_round_trip(spark, tmp_path):
     # Made-up tags with commas, quotes and a line break.
     df = spark.createDataFrame(
