@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators import (
     accounts,
+    audience,
+    bursts,
     catalog,
     classify,
     communities,
@@ -175,6 +177,14 @@ def compare_hashtags(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def combined_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Store the archive's daily author summaries, then answer all comparison requests from them."""
+    store = work_dir(spark, "author_summaries")
+    audience.add_author_summaries(_posts(spark, root), store, "archive")
+    asked = compare.request_datasets(read_table(spark, root, "compare_requests"), read_table(spark, root, "searches"))
+    return audience.combined_audience(audience.read_author_summaries(spark, store), asked)
+
+
 def dataset_overlap(spark: SparkSession, root: str) -> DataFrame:
     return compare.dataset_overlap(_posts(spark, root))
 
@@ -317,6 +327,10 @@ def pseudonymised_export(spark: SparkSession, root: str, secret: str | None = No
     return interactions.pseudonymised_export(_posts(spark, root), secret or secrets.token_hex(32))
 
 
+def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return bursts.hashtag_bursts(read_table(spark, root, "live_posts"))
+
+
 # --- deliveries and search collection -----------------------------------------------
 
 
