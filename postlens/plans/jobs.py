@@ -37,7 +37,7 @@ from postlens.operators import (
 from postlens.plans import report
 from postlens.session import work_dir
 from postlens.sources.tables import read_table
-from postlens.streaming import streams
+from postlens.streaming import standing, streams
 
 # Parameters used when a job is run over a stored archive without arguments.
 DEFAULT_TAG = "vorlux"
@@ -401,45 +401,48 @@ def match_media(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- streams -----------------------------------------------------------------------------
-# Each job replays a stored table as a stream: the table is staged as a series
-# of files in a fresh run folder, consumed with an available-now trigger, and
-# the published result table is returned.
+# Each job consumes a stored table's own files as a stream, with an available-now
+# trigger, and returns the published result table.
 
-STREAM_BATCHES = 6
 
-
-def _replay(spark: SparkSession, root: str, table: str, purpose: str, order: str | None = None):
-    run = streams.new_run_folder(spark, purpose)
-    df = read_table(spark, root, table)
-    streams.stage_batches(df, f"{run}/input", STREAM_BATCHES, order)
-    return run, df.schema
+def _table_path(root: str, name: str) -> str:
+    """A stored table as a pattern, since a stream takes a single file only through one."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
-    run, schema = _replay(spark, root, "posts", "stream_hashtag_counts")
-    return streams.run_entity_counts(spark, f"{run}/input", run, "hashtag", schema)
+    out = streams.new_run_folder(spark, "stream_hashtag_counts")
+    return streams.run_entity_counts(spark, _table_path(root, "posts"), out, "hashtag", _posts(spark, root).schema)
 
 
 def stream_mention_counts(spark: SparkSession, root: str) -> DataFrame:
-    run, schema = _replay(spark, root, "posts", "stream_mention_counts")
-    return streams.run_entity_counts(spark, f"{run}/input", run, "mention", schema)
+    out = streams.new_run_folder(spark, "stream_mention_counts")
+    return streams.run_entity_counts(spark, _table_path(root, "posts"), out, "mention", _posts(spark, root).schema)
 
 
 def stream_top_retweets(spark: SparkSession, root: str) -> DataFrame:
-    run, schema = _replay(spark, root, "posts", "stream_top_retweets")
-    return streams.run_top_retweets(spark, f"{run}/input", run, schema)
+    out = streams.new_run_folder(spark, "stream_top_retweets")
+    return streams.run_top_retweets(spark, _table_path(root, "posts"), out, _posts(spark, root).schema)
 
 
 def stream_catalog_state(spark: SparkSession, root: str) -> DataFrame:
-    run, schema = _replay(spark, root, "catalog_changes", "stream_catalog_state")
-    return streams.run_catalog_state(spark, f"{run}/input", run, schema)
+    out = streams.new_run_folder(spark, "stream_catalog_state")
+    return streams.run_catalog_state(
+        spark, _table_path(root, "catalog_changes"), out, read_table(spark, root, "catalog_changes").schema
+    )
 
 
 def stream_hourly_hashtags(spark: SparkSession, root: str) -> DataFrame:
-    run, schema = _replay(spark, root, "post_lines", "stream_hourly_hashtags", order="arrived_at")
-    return streams.run_hourly_hashtags(
-        spark, f"{run}/input", read_table(spark, root, "searches"), run, schema
-    )
+    """Lines count at their earliest delivery, so the stored ones are replayed in order of arrival."""
+    out, lines = streams.new_run_folder(spark, "stream_hourly_hashtags"), read_table(spark, root, "post_lines")
+    streams.stage_in_order(lines, f"{out}/input", 6, "arrived_at", ["path", "line_no"])
+    return streams.run_hourly_hashtags(spark, f"{out}/input", read_table(spark, root, "searches"), out, lines.schema)
+
+
+def stream_standing_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Follow the archive's own files and return the datasets after the last of them."""
+    posts = streams.read_stream(spark, _table_path(root, "posts"), _posts(spark, root).schema)
+    return standing.run_standing_searches(posts, read_table(spark, root, "searches"), streams.new_run_folder(spark, "standing_searches"))
 
 
 # --- whole reports -------------------------------------------------------------------

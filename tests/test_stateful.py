@@ -70,7 +70,8 @@ def test_index_load_skips_indexed_searches(spark, data_dir, tmp_path):
     )
 
 
-def test_stream_restart_neither_loses_nor_double_counts(spark, data_dir, tmp_path):
+def test_stream_restart_neither_loses_nor_double_counts(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)  # a batch for every file
     posts = read_table(spark, os.path.join(data_dir, "odd"), "posts")
     staged = str(tmp_path / "input")
     halves = posts.randomSplit([0.5, 0.5], seed=3)
@@ -84,11 +85,12 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, data_dir, tmp_pat
     assert rows(got) == rows(entities.count_hashtags(posts))
 
 
-def test_hourly_stream_counts_once_and_sides_out_late_posts(spark, data_dir, tmp_path):
+def test_hourly_stream_counts_once_and_sides_out_late_posts(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
     root = os.path.join(data_dir, "sf0.01")
     lines = read_table(spark, root, "post_lines")
     searches = read_table(spark, root, "searches")
-    staged = streams.stage_batches(lines, str(tmp_path / "input"), 4, order="arrived_at")
+    staged = streams.stage_in_order(lines, str(tmp_path / "input"), 4, "arrived_at", ["path", "line_no"])
     run = str(tmp_path / "run")
     got = streams.run_hourly_hashtags(spark, staged, searches, run, lines.schema)
     late = spark.read.parquet(f"{run}/late")
