@@ -33,6 +33,7 @@ from postlens.operators import (
     similarity,
     sketches,
     summary,
+    text_index,
 )
 from postlens.plans import report
 from postlens.session import work_dir
@@ -362,6 +363,13 @@ def collect_search_datasets(spark: SparkSession, root: str) -> DataFrame:
     return search.collect_search_datasets(_posts(spark, root), read_table(spark, root, "searches"))
 
 
+def search_term_yield(spark: SparkSession, root: str) -> DataFrame:
+    """Index the archive, then look up every term of the saved searches."""
+    store = work_dir(spark, "text_index")
+    text_index.add_to_index(_posts(spark, root), store, "archive")
+    return text_index.search_term_yield(spark, store, read_table(spark, root, "searches"))
+
+
 # --- approximate statistics and classifiers -----------------------------------------
 
 
