@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.operators.entities import hashtag_occurrences, mention_occurrences
-from postlens.operators.graph import bipartite_label_propagation, connected_components, pagerank
+from postlens.operators.graph import bipartite_label_propagation, connected_components, core_numbers, pagerank
 from postlens.operators.oracle import LINES_CTE, ulower
 
 
@@ -28,6 +28,21 @@ def mention_components(posts: DataFrame) -> DataFrame:
     return comp.select("dataset_id", F.col("node").alias("account"), "component")
 
 
+def mention_cores(posts: DataFrame) -> DataFrame:
+    """(dataset_id, account, links, core): how tightly each account is knit into a search's mentions.
+
+    The core number is the largest k for which the account belongs to a set of accounts
+    that are each linked to k others of the set. Accounts that only mention themselves
+    have no links.
+    """
+    pairs = _mention_pairs(posts, dedupe=False).distinct()
+    cores = core_numbers(pairs).withColumnRenamed("node", "account")
+    alone = pairs.where(F.col("src") == F.col("dst")).select("dataset_id", F.col("src").alias("account"))
+    alone = alone.join(cores, ["dataset_id", "account"], "left_anti")
+    none = F.lit(0).cast("long")
+    return cores.unionByName(alone.select("*", none.alias("links"), none.alias("core")))
+
+
 def mention_pagerank(posts: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of lower-cased accounts over the mention graph weighted by mention counts."""
     edges = (

@@ -8,6 +8,7 @@ stays short and a lost executor only recomputes the last round.
 
 * ``connected_components``: alternating large-star and small-star steps; the
   label of each node is the smallest node of its component.
+* ``core_numbers``: each node's number falls to what its neighbours' numbers support.
 * ``pagerank``: weighted power iteration, dangling mass spread evenly
   through one extra node per search.
 * ``bipartite_label_propagation``: communities of one node kind through a
@@ -105,6 +106,41 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     return linked.unionByName(alone.withColumn("component", F.col("node")))
 
 
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """(dataset_id, node, links, core) of every node that is linked to another one.
+
+    ``edges`` has (dataset_id, src, dst) in any direction. A node's number starts as its
+    number of neighbours and falls to the largest k for which k neighbours have numbers of
+    k or more, until no number changes; then it is the core number. Neighbours are counted
+    by their number before they meet, so a hub is never gathered in one task: n different
+    numbers need some n*n/2 links.
+    """
+    spark = edges.sparkSession
+    stores: list[str] = []
+
+    def stored(df: DataFrame) -> DataFrame:
+        stores.append(work_dir(spark, "cores"))
+        df.write.parquet(stores[-1])
+        return spark.read.parquet(stores[-1])
+
+    links = edges.where(F.col("src") != F.col("dst")).select(G, F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+    links = stored(links.select(G, F.col("e.src").alias("node"), F.col("e.dst").alias("other")).distinct())
+    numbers = stored(links.groupBy(G, "node").agg(F.count(F.lit(1)).alias("links")).select("*", F.col("links").alias("core"), F.lit(True).alias("changed")))
+    while not numbers.where("changed").isEmpty():
+        at_least = Window.partitionBy(G, "node").orderBy(F.desc("core"))
+        supported = (
+            links.join(numbers.select(G, F.col("node").alias("other"), "core"), [G, "other"])
+            .groupBy(G, "node", "core").agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("n", F.sum("n").over(at_least))
+            .groupBy(G, "node").agg(F.max(F.least("core", "n")).alias("supported"))
+        )
+        lower = F.col("supported") < F.col("core")
+        numbers = stored(numbers.join(supported, [G, "node"]).select(G, "node", "links", F.least("core", "supported").alias("core"), lower.alias("changed")))
+        drop_work_dir(spark, stores.pop(-2))
+    drop_work_dir(spark, stores[0])
+    return numbers.drop("changed")
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,

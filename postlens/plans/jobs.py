@@ -19,6 +19,7 @@ from postlens.operators import (
     classify,
     communities,
     compare,
+    differences,
     entities,
     export,
     images,
@@ -190,6 +191,10 @@ def dataset_overlap(spark: SparkSession, root: str) -> DataFrame:
     return compare.dataset_overlap(_posts(spark, root))
 
 
+def archive_differences(spark: SparkSession, root: str) -> DataFrame:
+    return differences.archive_differences(_posts(spark, root), read_table(spark, root, "posts_copy"))
+
+
 def dataset_summary(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     return summary.dataset_summary(_posts(spark, root), read_table(spark, root, "searches"), as_of)
 
@@ -299,6 +304,10 @@ def mention_components(spark: SparkSession, root: str) -> DataFrame:
     return communities.mention_components(_posts(spark, root))
 
 
+def mention_cores(spark: SparkSession, root: str) -> DataFrame:
+    return communities.mention_cores(_posts(spark, root))
+
+
 def mention_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return communities.mention_pagerank(_posts(spark, root))
 
