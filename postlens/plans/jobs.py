@@ -39,7 +39,7 @@ from postlens.operators import (
 from postlens.plans import report
 from postlens.session import work_dir
 from postlens.sources.tables import read_table
-from postlens.streaming import standing, streams
+from postlens.streaming import sessions, standing, streams
 
 # Parameters used when a job is run over a stored archive without arguments.
 DEFAULT_TAG = "vorlux"
@@ -462,6 +462,14 @@ def stream_standing_searches(spark: SparkSession, root: str) -> DataFrame:
     return standing.run_standing_searches(posts, read_table(spark, root, "searches"), streams.new_run_folder(spark, "standing_searches"))
 
 
+def stream_account_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the live posts in order of arrival and return every account's sessions."""
+    out, posts = streams.new_run_folder(spark, "stream_account_sessions"), read_table(spark, root, "live_posts")
+    streams.stage_in_order(posts, f"{out}/input", 6, "arrived_at", ["post_id"])
+    stream = streams.read_stream(spark, f"{out}/input", spark.read.parquet(f"{out}/input").schema)
+    return sessions.run_account_sessions(stream, out)
+
+
 # --- whole reports -------------------------------------------------------------------
 
 
