@@ -36,6 +36,7 @@ from postlens.operators import (
     summary,
     text_index,
 )
+from postlens.operators import hashtag_sets as sets
 from postlens.plans import report
 from postlens.session import work_dir
 from postlens.sources.tables import read_table
@@ -341,6 +342,10 @@ def hashtag_bursts(spark: SparkSession, root: str) -> DataFrame:
     return bursts.hashtag_bursts(read_table(spark, root, "live_posts"))
 
 
+def hashtag_sets(spark: SparkSession, root: str) -> DataFrame:
+    return sets.hashtag_sets(read_table(spark, root, "live_posts"))
+
+
 # --- deliveries and search collection -----------------------------------------------
 
 
