@@ -16,6 +16,7 @@ and text are one document; overlapping spans are all reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ from postlens.session import ensure_checkpoint_dir
 #: Parts of one credential stand within so many characters.
 SCOPE = 300
 REDACTED = "[SECRET]"
+#: Matches that are placed by one fold.
+PIECE = 256
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,32 @@ PATTERNS = (
 BASE_KINDS = tuple(p.kind for p in PATTERNS if not p.weak)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """The array ``use(value)``, with ``value`` computed once however often it is used."""
+    return F.flatten(F.transform(F.array(value), use))
+
+
+def running_sums(values: Column) -> Column:
+    """The sum of an array of integers up to each of its elements.
+
+    A fold copies its array at every step, so long arrays are summed in pieces of
+    ``PIECE``, each from where the one before it ended.
+    """
+    none = F.expr("cast(array() as array<int>)")
+    total = lambda piece: F.aggregate(piece, F.lit(0), lambda a, x: a + x)
+
+    def sums(array: Column, start: Column) -> Column:
+        add = lambda acc, x: F.struct((acc["at"] + x).alias("at"), F.concat(acc["all"], F.array(acc["at"] + x)).alias("all"))
+        return F.aggregate(array, F.struct(start.alias("at"), none.alias("all")), add, lambda acc: acc["all"])
+
+    def pieces(v: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(PIECE))
+        return F.transform(starts, lambda k: F.slice(v, k, PIECE))
+
+    ends = lambda p: sums(F.transform(p, total), F.lit(0))
+    return bound(values, lambda v: bound(pieces(v), lambda p: F.flatten(F.zip_with(p, ends(p), lambda x, end: sums(x, end - total(x))))))
+
+
 def spans(text: Column, pattern: Pattern) -> Column:
     """array<struct<start, end>> of the matches, leftmost and not overlapping."""
     whole = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
@@ -61,18 +90,12 @@ def spans(text: Column, pattern: Pattern) -> Column:
         F.transform(whole, F.length).alias("size"),
         F.transform(counted, F.length).alias("counts"),
     )
-    empty = F.expr("cast(array() as array<struct<start: int, end: int, counts: int>>)")
-    placed = F.aggregate(
-        F.filter(parts, lambda x: x["size"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda acc, x: F.struct(
-            (acc["at"] + x["gap"] + x["size"]).alias("at"),
-            F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + x["gap"]).alias("start"), (acc["at"] + x["gap"] + x["size"]).alias("end"), x["counts"].alias("counts")
-            ))).alias("found"),
-        ),
-        lambda acc: acc["found"],
-    )
+
+    def place(matches: Column) -> Column:
+        ends = running_sums(F.transform(matches, lambda x: x["gap"] + x["size"]))
+        return F.zip_with(matches, ends, lambda x, end: F.struct((end - x["size"]).alias("start"), end.alias("end"), x["counts"].alias("counts")))
+
+    placed = bound(F.filter(parts, lambda x: x["size"].isNotNull()), place)
     kept = F.transform(F.filter(placed, lambda x: x["counts"] >= pattern.least), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
     # Most texts hold no match, and one look tells.
     return F.when(text.rlike(pattern.regex), kept)
