@@ -188,7 +188,7 @@ def score(text: Column, lexicon: Lexicon) -> Column:
     return toxicity(text)
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: int = 300) -> Lexicon:
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> Lexicon:
     """Lexicon learned from up to ``max_rows`` rows of ``labels`` (doc_id, toxic).
 
     Every word and every stem of four to eight letters is counted once per document;
@@ -232,12 +232,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: i
     by_chance = lambda k: sum(base ** r["k"] * r["n"] for r in spread if r["k"] >= k)
     found = lambda k: sum(r["telling"] for r in spread if r["k"] >= k)
     least = next((k for k in range(2, 30) if by_chance(k) < MAX_CHANCE * found(k)), 30)
-    kept = (
-        counts.where((F.col("t") >= least) & telling & (F.length("term") >= 4))
-        .orderBy(F.desc("t"), F.length("term"), "term")
-        .limit(20 * max_terms)
-        .collect()
-    )
+    # Bounded by the words of the sample.
+    kept = counts.where((F.col("t") >= least) & telling & (F.length("term") >= 4)).collect()
+    # The most documents that use one word with a given start.
+    one_word: dict[str, int] = {}
+    for r in kept:
+        if r["term"].endswith("$"):
+            for n in range(4, len(r["term"])):
+                one_word[r["term"][:n]] = max(r["t"], one_word.get(r["term"][:n], 0))
+    words = {r["term"][:-1] for r in kept if r["term"].endswith("$")}
     # A stem covers every longer term that starts with it.
     terms_kept: list[tuple[str, bool]] = []
     weights: list[float] = []
@@ -248,12 +251,12 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_terms: i
             continue
         # One word is kept as a word, so that its misspellings are found too.
         is_stem = not r["term"].endswith("$")
-        if is_stem and any(x["term"] == letters + "$" or (x["term"].endswith("$") and x["term"].startswith(letters) and x["t"] >= 0.9 * r["t"]) for x in kept):
+        if is_stem and (letters in words or one_word.get(letters, 0) >= 0.9 * r["t"]):
             continue
         stems_kept |= {letters} if is_stem else set()
         terms_kept.append((letters, is_stem))
         weights.append(r["t"] / (r["t"] + r["c"] + 1.0))
-    order = sorted(range(len(weights)), key=lambda k: (-weights[k], terms_kept[k]))[:max_terms]
+    order = sorted(range(len(weights)), key=lambda k: (-weights[k], terms_kept[k]))
     lexicon = Lexicon([terms_kept[k] for k in order], np.repeat(np.array([weights[k] for k in order])[:, None], 3, 1))
     return weigh_misspellings(lexicon, counts)
 
