@@ -192,6 +192,11 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
-    """The documents that hold no benchmark item; all columns as they were."""
-    found = find_items(docs, benchmark, min_covered).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item; all columns as they were.
+
+    Documents are known by a hash of their text, so those without an id are judged too,
+    and those that share an id each by their own text.
+    """
+    text_hash = F.xxhash64("text")
+    found = find_items(docs.select(text_hash.alias("doc_id"), "text"), benchmark, min_covered).select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, docs["text"].isNotNull() & (text_hash == F.col("_found")), "left_anti").select(*docs.columns)
