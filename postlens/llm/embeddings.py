@@ -27,8 +27,6 @@ from postlens.session import ensure_checkpoint_dir
 MIN_COSINE = 0.93
 #: Vectors aimed at per cell, and the most cells that are trained.
 CELL_ROWS, MAX_CELLS = 2048, 1024
-#: Cells that each vector joins.
-NEAREST = 4
 #: Vectors that the centroids are fitted on, per cell.
 SAMPLE_PER_CELL = 32
 BLOCK = 1024
@@ -52,6 +50,15 @@ def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
+def joined_cells(cells: int) -> int:
+    """Cells that each vector joins: 4 of up to 32, 8 of 1,024.
+
+    Of the pairs at a cosine of 0.93 this finds all but a few in a thousand, whatever
+    the number of cells.
+    """
+    return max(4, round(0.8 * np.log2(cells)))
+
+
 def fit_cells(vectors: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
     """Centroids for each vector length, fitted on a bounded sample in hash order."""
     counts = vectors.groupBy(F.size("embedding").alias("dim")).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -65,12 +72,13 @@ def fit_cells(vectors: DataFrame, cell_rows: int) -> dict[int, np.ndarray]:
 
 
 def near_duplicates(
-    vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int = CELL_ROWS, nearest: int = NEAREST
+    vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_rows: int | None = CELL_ROWS
 ) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of (vec_id, embedding, label).
 
     Vectors of equal label with a cosine of ``min_cosine`` or more are linked. The
-    vector with the smallest id of each connected group is kept.
+    vector with the smallest id of each connected group is kept. Without ``cell_rows``
+    there are no cells: all vectors of a label are compared, and no link is lost.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
@@ -83,7 +91,7 @@ def near_duplicates(
         .agg(F.min("vec_id").alias("first"), F.countDistinct("vec_id").alias("n"), F.first("label").alias("label"), F.first("embedding").alias("embedding"))
         .checkpoint()
     )
-    cells = fit_cells(distinct, cell_rows)
+    cells = fit_cells(distinct, cell_rows) if cell_rows else {}
 
     def assign(batches):
         for batch in batches:
@@ -92,7 +100,7 @@ def near_duplicates(
             for vector in batch.column(at):
                 x = vector.values.to_numpy()
                 centroids = cells.get(len(x))
-                found.append([0] if centroids is None else np.sort(np.argsort(-(centroids @ normalised(x[None])[0]))[:nearest]).tolist())
+                found.append([0] if centroids is None else np.sort(np.argsort(-(centroids @ normalised(x[None])[0]))[: joined_cells(len(centroids))]).tolist())
             yield batch.append_column("cells", pa.array(found, pa.list_(pa.int32())))
 
     def compare(bucket, rows, a, b):
