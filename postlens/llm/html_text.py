@@ -14,6 +14,7 @@ equal texts.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -39,11 +40,21 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 CLOSED_BY_ITSELF = frozenset("p li dt dd tr td th option".split())
 #: Tags and words of class names, ids and roles that tell what an ancestor is for.
 TAGS = frozenset("nav header footer aside form article main menu button figure blockquote table ul ol dl pre h1 h2 h3 h4 p li".split())
-NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb comment comments consent cookie footer header login menu modal nav "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social sponsored subscribe "
-    "tags toolbar widget article body content entry main post story text".split()
-)
+#: Names of one meaning are one feature, so a name that no training page has is understood too.
+MEANINGS = {
+    "article": "article body content entry main post story text",
+    "comments": "comment comments discussion replies reply responses",
+    "adverts": "ad ads advert advertisement banner promo sponsored",
+    "navigation": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar",
+    "notices": "consent cookie cookies modal notice popup",
+    "company": "footer header related sidebar widget",
+    "sharing": "share sharing social tags",
+    "forms": "form login newsletter search signup subscribe",
+}
+NAMES = {name: meaning for meaning, names in MEANINGS.items() for name in names.split()}
+#: Elements that an open element of the same kind outside them does not end in.
+NESTS = ("ul", "ol", "dl", "table", "div", "blockquote")
+LEGAL = ("©", "(c) ", "copyright ", "all rights reserved")
 
 
 @dataclass
@@ -53,11 +64,17 @@ class Block:
 
 
 class LeafBlocks(HTMLParser):
-    """Collects a page's leaf blocks with the features of each."""
+    """Collects a page's leaf blocks with the features of each.
+
+    What is open is kept as counts, so no piece of text looks through all open elements.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, list[str]]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+        self.around: Counter[str] = Counter()  # features of the open elements
+        self.unseen = 0
         self.pieces: list[str] = []
         self.linked = 0
         self.blocks: list[Block] = []
@@ -65,50 +82,54 @@ class LeafBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            around = {f for _, features in self.open for f in features}
             size = len(text)
             self.blocks.append(Block(text, [
-                "any", *sorted(around),
+                "any", *sorted(self.around),
                 f"size {min(4, size // 40)}",
                 f"links {min(2, 3 * self.linked // max(1, size))}",
                 f"sentence {text[-1] in '.!?:'}",
+                f"legal {size < 200 and text.lower().startswith(LEGAL)}",
             ]))
         self.pieces, self.linked = [], 0
 
-    def end_head(self) -> None:
-        """Ends a head without an end tag, and what was left open in it."""
-        k = next((k for k, (t, _) in enumerate(self.open) if t == "head"), len(self.open))
-        del self.open[k:]
+    def close_from(self, place: int) -> None:
+        while len(self.open) > place:
+            tag, features = self.open.pop()
+            self.places[tag].pop()
+            self.unseen -= tag in UNSEEN
+            self.around -= Counter(features)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
-            self.end_head()
+        if (tag == "body" or tag not in IN_HEAD and self.open and self.open[-1][0] == "head") and self.places["head"]:
+            self.close_from(self.places["head"][0])  # a head without an end tag
         if tag not in INLINE:
             self.end_block()
         elif tag == "br":
             self.pieces.append(" ")
         if tag in EMPTY:
             return
-        if tag in CLOSED_BY_ITSELF and any(t == tag for t, _ in self.open):
-            last = max(k for k, (t, _) in enumerate(self.open) if t == tag)
-            if not any(t in ("ul", "ol", "dl", "table", "div", "blockquote") for t, _ in self.open[last:]):
-                self.open = self.open[:last]
+        if tag in CLOSED_BY_ITSELF and self.places[tag]:
+            last = self.places[tag][-1]
+            if not any(self.places[t] and self.places[t][-1] > last for t in NESTS):
+                self.close_from(last)
         names = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
-        self.open.append((tag, [f"in {tag}"] * (tag in TAGS) + [f"named {n}" for n in names if n in NAMES]))
+        features = [f"in {tag}"] * (tag in TAGS) + sorted({f"named {NAMES[n]}" for n in names if n in NAMES})
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, features))
+        self.unseen += tag in UNSEEN
+        self.around.update(features)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
+        if self.places[tag]:
+            self.close_from(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if any(tag in UNSEEN for tag, _ in self.open):
+        if self.unseen:
             return
         self.pieces.append(data)
-        if any(tag == "a" for tag, _ in self.open):
+        if self.places["a"]:
             self.linked += len(data)
 
 
@@ -201,11 +222,11 @@ def example_pages() -> list[tuple[str, set[str]]]:
     }
     body = f"<h1>{article[0]}</h1>" + "".join(f"<p>{t}</p>" for t in article[1:])
     # Articles have lists, subheadings, quotes and tables of their own.
-    parts = ["What was agreed", "Repairs to the bridge", "A new roof for the school.", long[:45], "Nobody was against it.", "Year", "Cost", "2031", f"{long[:-1]} or so, if the money lasts until then"]
+    parts = ["What was agreed", "Repairs to the bridge", "A new roof for the school.", long[:45], "Nobody was against it.", "Year", "Cost", "2031", f"{long[:-1]} or so, if the money lasts until then", "Copyright 2030 The Committee."]
     rich = body + (
         f"<h2>{parts[0]}</h2><p>{long}</p><ul><li>{parts[1]}</li><li>{parts[2]}</li></ul><h3>{parts[3]}</h3><p>{long}</p>"
         f"<blockquote><p>{parts[4]}</p></blockquote><ol><li>{parts[1]}</li></ol>"
-        f"<table><tr><th>{parts[5]}</th><th>{parts[6]}</th></tr><tr><td>{parts[7]}</td><td>{parts[1]}</td></tr></table><p>{parts[8]}</p>"
+        f"<table><tr><th>{parts[5]}</th><th>{parts[6]}</th></tr><tr><td>{parts[7]}</td><td>{parts[1]}</td></tr></table><p>{parts[9]}</p><p>{parts[8]}</p>"
     )
     containers = [
         ("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"), ("<body>", ""),
@@ -215,13 +236,13 @@ def example_pages() -> list[tuple[str, set[str]]]:
     before = [
         f"<nav>{extra['menu']}</nav><div class=\"ad\">{extra['advert']}</div>",
         f"<header><p>The Paper</p>{extra['menu']}</header><div class=\"cookie-notice\">{extra['notice']}</div>",
-        f"<div class=\"menu\">{extra['menu']}</div><div id=\"banner\">{other}</div>",
+        f"<div class=\"menu\">{extra['menu']}</div><div class=\"toolbar\">Sign in here</div><div id=\"banner\">{other}</div>",
         f"<nav>{extra['menu']}</nav><div class=\"advert sponsored\"><p>{other}</p></div>",
     ]
     after = [
-        f"<footer>{extra['legal']}</footer>",
+        f"<footer>{extra['legal']}</footer><div>Copyright 2031 The Paper</div>",
         f"<aside>{extra['links']}<p>{other}</p></aside><footer><p>{extra['legal']}</p></footer>",
-        f"<div class=\"comments\">{extra['remark']}</div><div class=\"footer\">{extra['legal']}</div>",
+        f"<div class=\"comments\">{extra['remark']}</div><div class=\"share\">Share this story</div><div class=\"footer\">{extra['legal']}</div>",
         f"<section id=\"comments\">{extra['remark']}</section><form>{extra['form']}</form><div class=\"sidebar related\">{extra['links']}</div>",
     ]
     inside = ["", f"<div class=\"ad\">{extra['advert']}</div>", f"<aside>{extra['links']}</aside>", f"<form class=\"newsletter\">{extra['form']}</form>"]
