@@ -9,6 +9,10 @@ for one value of the document, the most frequent one, and windows that say other
 do not count. An item is found in a document when the others cover at least 0.8 of its
 windows.
 
+Everyday windows stand in many documents and items. An item that is found covers all but
+a fifth of its windows, so at least one of its rarest fifth and one more: only documents
+that hold one of those are compared with the item at all.
+
 The benchmark may have any size. What every task holds of it is a bitmap of fixed
 size that lets through the few windows worth shuffling; the join itself is exact.
 
@@ -24,9 +28,11 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import ensure_checkpoint_dir
+
 WINDOW_WORDS = 5
 MIN_COVERED = 0.8
 MIN_PLAIN_WORDS = 2
@@ -146,12 +152,25 @@ def consistent(windows: list[dict]) -> dict:
     return {"found": sorted({windows[k]["item_at"] for k in kept}), "changed": any(a != b for k in kept for a, b in fills[k])}
 
 
+def rarest_windows(items: DataFrame, windows: DataFrame, min_covered: float) -> DataFrame:
+    """(item_id, window): so many of each item's rarest places that whoever covers the item holds one of them."""
+    often = windows.groupBy("window").agg(F.count(F.lit(1)).alias("often"))
+    # A place with a capitalised first word has several windows.
+    places = items.join(often, "window", "left").groupBy("item_id", "item_at").agg(F.coalesce(F.sum("often"), F.lit(0)).alias("often"))
+    item = Window.partitionBy("item_id")
+    may_miss = F.floor(F.count(F.lit(1)).over(item) * (1 - min_covered) + 1e-9)
+    rank = F.row_number().over(item.orderBy("often", "item_at"))
+    asked = places.select("item_id", "item_at", rank.alias("rank"), may_miss.alias("may_miss")).where("rank <= may_miss + 1")
+    return items.join(asked, ["item_id", "item_at"]).select("item_id", "window").distinct()
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
     """(doc_id, item_id, covered, changed): benchmark items found in documents.
 
     ``covered`` is the share of the item's windows found, ``changed`` tells whether
     some slot holds another value than in the item.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     items = _windows(benchmark, "item_id").select(
         F.col("doc_id").alias("item_id"), "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots")
     ).distinct()
@@ -160,6 +179,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
     bitmap[places.toPandas()["k"].to_numpy()] = 1
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("n"))
     pairs = F.arrays_zip("item_slots", "slots")
+    windows = _windows(docs, "doc_id", np.packbits(bitmap, bitorder="little")).checkpoint()
+    candidates = windows.join(rarest_windows(items, windows, min_covered), "window").select("doc_id", "item_id").distinct()
 
     @F.pandas_udf("found array<int>, changed boolean")
     def settle(alignments: pd.Series) -> pd.DataFrame:
@@ -167,8 +188,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
         return pd.DataFrame([nothing if a is None else consistent(a) for a in alignments], columns=["found", "changed"])
 
     aligned = (
-        _windows(docs, "doc_id", np.packbits(bitmap, bitorder="little"))
-        .join(items, "window")
+        windows.join(candidates, "doc_id")
+        .join(items, ["item_id", "window"])
         .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set(F.struct("item_at", pairs.alias("fills"))).alias("windows"))
         .withColumn("fills", F.array_distinct(F.flatten("windows.fills")))
