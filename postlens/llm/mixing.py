@@ -13,7 +13,8 @@ each source, are added to the sums within a range.
 
 Only DataFrame functions are used. Defined results: null and empty texts have size
 zero and are never taken; documents without a source are a source of their own,
-ordered last; repeated rows wait in the queue one by one; order follows a hash of
+ordered last; repeated rows wait in the queue one by one, and the mix takes all of them
+as often as the one it takes least; order follows a hash of
 id and text, so reruns agree; an empty table gives an empty mix.
 """
 
