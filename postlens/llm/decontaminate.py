@@ -24,6 +24,7 @@ are left out on both sides; copies of an item are found like the item.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ from postlens.session import ensure_checkpoint_dir
 WINDOW_WORDS = 5
 MIN_COVERED = 0.8
 MIN_PLAIN_WORDS = 2
+#: Words of several texts that are hashed together.
+POOL_WORDS = 16_384
 #: Entries of the bitmap of benchmark windows.
 BITMAP_SIZE = 2**22
 #: Units of measure, recognised right after a number.
@@ -73,8 +76,26 @@ class WordCodes(dict):
         return code
 
 
-def template_windows(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(window hashes, which of them say enough, first word of each, its slots as bits) of a text.
+def pooled(texts: Iterable[tuple[int, str | None]]) -> Iterator[tuple[list[int], list[str], np.ndarray]]:
+    """(ids, words, where each text starts): the words of many texts in one list; a text below a window is alone."""
+    ids, words, starts = [], [], []
+    for key, text in texts:
+        own = text.split() if text else []
+        if 0 < len(own) < WINDOW_WORDS:
+            yield [key], own, np.zeros(1, np.int64)
+        elif own:
+            ids.append(key)
+            starts.append(len(words))
+            words += own
+            if len(words) > POOL_WORDS:
+                yield ids, words, np.array(starts)
+                ids, words, starts = [], [], []
+    if ids:
+        yield ids, words, np.array(starts)
+
+
+def template_windows(words: list[str], codes: WordCodes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(window hashes, which of them say enough, first word of each, its slots as bits) of texts that start at ``starts``.
 
     Every capitalised first word of a sentence gives its windows twice, as a word and as a name.
     """
@@ -82,7 +103,9 @@ def template_windows(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np
     flag = (code & np.uint64(15)).astype(np.int64)
     number = flag & NUMBER > 0
     first = np.append(True, flag[:-1] & ENDS > 0)
-    unit = (flag & UNIT > 0) & np.append(False, number[:-1])
+    after_number = np.append(False, number[:-1])
+    first[starts], after_number[starts] = True, False
+    unit = (flag & UNIT > 0) & after_number
     capital = (flag & CAPITAL > 0) & ~number & ~unit
     name, either = capital & ~first, capital & first
     slot = (number | name | unit).astype(np.int64)
@@ -106,8 +129,12 @@ def template_windows(words: list[str], codes: WordCodes) -> tuple[np.ndarray, np
         named, filled = mixed(named, word[at + k]), filled | slot[at + k] << k
         hashes, slots = mixed(hashes, word[k : k + count]), slots | slot[k : k + count] << k
         at, named, filled = np.concatenate([at, branch_at]), np.concatenate([named, branch]), np.concatenate([filled, branch_filled])
-    slots = np.concatenate([slots, filled])
-    return np.concatenate([hashes, named]), n - np.bitwise_count(slots) >= min(MIN_PLAIN_WORDS, n), np.concatenate([np.arange(count), at]), slots
+    slots, at = np.concatenate([slots, filled]), np.concatenate([np.arange(count), at])
+    said = n - np.bitwise_count(slots) >= min(MIN_PLAIN_WORDS, n)
+    crossing = np.zeros(count, bool)  # windows that begin in one text and end in the next
+    for k in range(1, n):
+        crossing[starts[starts >= k] - k] = True
+    return np.concatenate([hashes, named]), said & ~crossing[at], at, slots
 
 
 def _windows(texts: DataFrame, id_col: str, bitmap: np.ndarray | None = None) -> DataFrame:
@@ -117,17 +144,15 @@ def _windows(texts: DataFrame, id_col: str, bitmap: np.ndarray | None = None) ->
         codes = WordCodes()
         for batch in batches:
             ids, windows, at, slots = [], [], [], []
-            for key, text in zip(batch["id"], batch["text"]):
-                words = text.split() if text else []
-                if not words:
-                    continue
-                hashes, said, starts, filled = template_windows(words, codes)
+            for keys, words, begins in pooled(zip(batch["id"], batch["text"])):
+                hashes, said, starts, filled = template_windows(words, codes, begins)
                 if bitmap is not None:
                     k = hashes & np.uint64(BITMAP_SIZE - 1)
                     said &= (bitmap[k >> np.uint64(3)] >> (k & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                text = np.searchsorted(begins, starts[said], "right") - 1
+                ids += [keys[k] for k in text.tolist()]
+                at += (starts[said] - begins[text]).tolist()
                 for p, bits in zip(starts[said].tolist(), filled[said].tolist()):
-                    ids.append(key)
-                    at.append(p)
                     slots.append([words[p + q].strip(PUNCTUATION).lower() for q in range(WINDOW_WORDS) if bits >> q & 1])
                 windows.append(hashes[said].view(np.int64))
             if ids:
