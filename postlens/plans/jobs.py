@@ -506,4 +506,4 @@ def summary_page_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def populate_search_index(spark: SparkSession, root: str) -> DataFrame:
-    return report.search_index(_posts(spark, root), _fingerprints(spark, root))
+    return report.search_index(_posts(spark, root), photos.image_groups(_fingerprints(spark, root)))

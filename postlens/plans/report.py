@@ -19,7 +19,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from postlens.operators import (
     accounts,
@@ -30,7 +29,8 @@ from postlens.operators import (
     sampling,
     summary,
 )
-from postlens.sources.tables import write_per_dataset
+from postlens.session import ensure_checkpoint_dir, path_exists
+from postlens.sources.tables import write_checksums, write_per_dataset
 
 SHOWN_RETWEETS = 12
 
@@ -64,10 +64,12 @@ def full_report(
         "sample": sampling.sample_draws(posts, searches),
     }
     if fingerprints is not None:
-        groups = photos.image_groups(fingerprints)
+        # Stored once for the three results that need them.
+        ensure_checkpoint_dir(posts.sparkSession)
+        groups = photos.image_groups(fingerprints).checkpoint()
         results["media_groups"] = groups
         results["media_group_stats"] = photos.image_group_stats(groups, posts)
-        results["index"] = search_index(posts, fingerprints)
+        results["index"] = search_index(posts, groups)
     if media_files is not None:
         results["media_checksums"] = photos.fetch_media_checksums(posts, media_files)
     return results
@@ -90,15 +92,19 @@ WRITE_PLAN = {
     "tweets_csv": ("csv", ["seq"]),
     "tweets_json": ("text", ["seq"]),
     "sample": ("csv", ["position"]),
-    "media_groups": ("json", None),
     "media_group_stats": ("csv", None),
 }
+# Results with a writer of their own: one JSON line per photo group, one '<md5> <file>' line per photo.
+WRITERS = {"media_groups": photos.write_groups_json, "media_checksums": write_checksums}
 RAW_POSTS_RESULT = "tweets_json"
 
 
 def write_report(results: dict[str, DataFrame], out: str) -> None:
     """Write every result under ``out/<result>/dataset_id=<id>/``."""
     for name, df in results.items():
+        if name in WRITERS:
+            WRITERS[name](df, f"{out}/{name}")
+            continue
         fmt, order = WRITE_PLAN.get(name, ("csv", None))
         if name == "retweets":
             df = df.select("dataset_id", "rank", "tweet_id", "count")
@@ -139,12 +145,13 @@ def written_files(spark: SparkSession, report_root: str) -> DataFrame:
 
 
 def bundle_manifest(spark: SparkSession, report_root: str) -> DataFrame:
-    """Each search's shareable files (all but raw post JSON) with size and MD5."""
+    """Each search's shareable files with size and MD5; the raw post JSON is not read."""
+    shareable = [f"{report_root}/{r}" for r in (*WRITE_PLAN, *WRITERS, "index") if r != RAW_POSTS_RESULT]
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "part-*")
-        .load(report_root)
+        .load([r for r in shareable if path_exists(spark, r)])
     )
     rel = F.regexp_extract("path", r"/([^/]+)/dataset_id=(-?[0-9]+)/([^/]+)$", 0)
     return (
@@ -155,7 +162,6 @@ def bundle_manifest(spark: SparkSession, report_root: str) -> DataFrame:
             F.col("length").alias("bytes"),
             F.md5("content").alias("md5"),
         )
-        .where(F.col("result") != RAW_POSTS_RESULT)
         .select("dataset_id", "result", "file", "bytes", "md5")
     )
 
@@ -166,7 +172,6 @@ def summary_page_data(posts: DataFrame, searches: DataFrame, fingerprints: DataF
     Sections: the catalog row, the six top lists, the ten largest image
     groups, the shown reposts and the standard sample.
     """
-    shared = posts.persist(StorageLevel.MEMORY_AND_DISK)
 
     def section(df: DataFrame, name: str, key: str, value: str) -> DataFrame:
         return df.select(
@@ -189,17 +194,17 @@ def summary_page_data(posts: DataFrame, searches: DataFrame, fingerprints: DataF
         ).alias("kv"),
     ).select("dataset_id", F.lit("catalog").alias("section"), F.lit(None).cast("int").alias("rank"),
              F.col("kv.k").alias("key"), F.col("kv.v").alias("value"))
-    stats = photos.image_group_stats(photos.image_groups(fingerprints), shared)
-    retweets = ranking.count_retweets(shared).where(F.col("rank") <= SHOWN_RETWEETS)
-    sample = sampling.sample_draws(shared, searches).withColumn("rank", F.col("position") + 1)
+    stats = photos.image_group_stats(photos.image_groups(fingerprints), posts)
+    retweets = ranking.count_retweets(posts).where(F.col("rank") <= SHOWN_RETWEETS)
+    sample = sampling.sample_draws(posts, searches).withColumn("rank", F.col("position") + 1)
     parts = [
         catalog_row,
-        section(ranking.top_hashtags(shared), "top_hashtags", "hashtag", "count"),
-        section(ranking.top_mentions(shared), "top_mentions", "screen_name", "count"),
-        section(ranking.top_domains(shared), "top_domains", "url", "count"),
-        section(ranking.top_urls(shared), "top_urls", "url", "count"),
-        section(ranking.top_follower_accounts(shared), "top_followers", "user", "count"),
-        section(ranking.top_follow_ratios(shared), "top_follow_ratios", "user", "count"),
+        section(ranking.top_hashtags(posts), "top_hashtags", "hashtag", "count"),
+        section(ranking.top_mentions(posts), "top_mentions", "screen_name", "count"),
+        section(ranking.top_domains(posts), "top_domains", "url", "count"),
+        section(ranking.top_urls(posts), "top_urls", "url", "count"),
+        section(ranking.top_follower_accounts(posts), "top_followers", "user", "count"),
+        section(ranking.top_follow_ratios(posts), "top_follow_ratios", "user", "count"),
         section(photos.top_image_groups(stats), "image_groups", "file", "total"),
         section(retweets, "retweets", "tweet_id", "count"),
         section(sample, "sample", "seq", "id_str"),
@@ -210,7 +215,7 @@ def summary_page_data(posts: DataFrame, searches: DataFrame, fingerprints: DataF
     return out
 
 
-def search_index(posts: DataFrame, fingerprints: DataFrame) -> DataFrame:
+def search_index(posts: DataFrame, photo_groups: DataFrame) -> DataFrame:
     """(dataset_id, kind, name, member): the per-search lookup sets, members as strings."""
     post = entities.distinct_posts(posts).select(
         "dataset_id", F.lit("post").alias("kind"), F.lit("").alias("name"),
@@ -228,7 +233,7 @@ def search_index(posts: DataFrame, fingerprints: DataFrame) -> DataFrame:
         "dataset_id", F.lit("photo").alias("kind"), F.col("photo_id").alias("name"),
         F.col("post_id").cast("string").alias("member"),
     )
-    match = photos.photo_matches(photos.image_groups(fingerprints)).select(
+    match = photos.photo_matches(photo_groups).select(
         "dataset_id", F.lit("photomatch").alias("kind"), F.col("photo_id").alias("name"),
         F.col("match_id").alias("member"),
     )
@@ -263,7 +268,7 @@ def load_search_index(spark: SparkSession, posts: DataFrame, fingerprints: DataF
     pending_posts = posts.join(todo, "dataset_id", "left_semi")
     pending_fp = fingerprints.join(todo, "dataset_id", "left_semi")
     for name, df in (
-        ("sets", search_index(pending_posts, pending_fp)),
+        ("sets", search_index(pending_posts, photos.image_groups(pending_fp))),
         ("counters", index_counters(pending_posts)),
     ):
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import pytest
 
@@ -90,3 +91,11 @@ def test_report_files_hold_what_readers_expect(spark, data_dir):
     assert {"text", "tweet_url"} <= set(sample.columns)
     written = {r["result"] for r in report.written_files(spark, out).select("result").distinct().collect()}
     assert {"hashtags", "media_checksums", "index", "tweets_json", "sample"} <= written
+    groups = spark.read.json(f"{out}/media_groups").collect()
+    assert groups and all(len(g.files) > 1 for g in groups)
+    assert all(re.fullmatch(r"[0-9a-f]{32} .+", r.value) for r in spark.read.text(f"{out}/media_checksums").collect())
+    manifest = report.bundle_manifest(spark, out).collect()
+    assert {m.result for m in manifest} == written - {"tweets_json"}
+    path = f"{out}/{manifest[0].file.lstrip('/')}".removeprefix("file:")
+    content = open(path, "rb").read()
+    assert (manifest[0].bytes, manifest[0].md5) == (len(content), hashlib.md5(content).hexdigest())
