@@ -6,6 +6,8 @@ codegen; none needs Python.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """The array ``use(value)``, with ``value`` computed once however often it is used.
+
+    A function over array elements computes anew whatever it refers to from outside.
+    """
+    return F.flatten(F.transform(F.array(value), use))
+
+
 def url_authority(url: Column | str) -> Column:
     """Lower-cased authority (user info, host and port) of a URL, '' without '//'."""
     return F.lower(F.regexp_extract(_col(url), AUTHORITY_PATTERN, 1))
