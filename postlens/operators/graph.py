@@ -9,8 +9,7 @@ stays short and a lost executor only recomputes the last round.
 * ``connected_components``: alternating large-star and small-star steps; the
   label of each node is the smallest node of its component.
 * ``core_numbers``: each node's number falls to what its neighbours' numbers support.
-* ``pagerank``: weighted power iteration, dangling mass spread evenly
-  through one extra node per search.
+* ``pagerank``: what each account passes on along its links, summed until it settles.
 * ``bipartite_label_propagation``: communities of one node kind through a
   second kind (hashtags through authors) without materialising the projected
   co-use graph, whose size is quadratic in an author's degree.
@@ -21,13 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import drop_work_dir, ensure_checkpoint_dir, work_dir
+from postlens.session import WorkTables, ensure_checkpoint_dir
 
 G = "dataset_id"
 
 
-class NotConverged(RuntimeError):
-    """An iterative graph job hit its round limit before converging."""
+# Up to this many links, a round of the component search is one job with windows
+# over each node's links; beyond it, a hot node's links are spread over tasks.
+SMALL_GRAPH = 1_000_000
 
 
 def star_components(edges: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -43,50 +43,46 @@ def star_components(edges: DataFrame, group_cols: tuple[str, ...] = ()) -> DataF
     Each step's edges and minima are written under the shared work folder and
     read back: a lost executor repeats one step, size estimates stay real, and
     both join sides are plain shuffles, which adaptive execution splits when one
-    node holds a large share of the edges.
+    node holds a large share of the edges. A graph of at most ``SMALL_GRAPH`` edges
+    takes the same steps, but stores each round once.
     """
-    spark = edges.sparkSession
     keys = list(group_cols)
-    stores: list[str] = []
-
-    def stored(df: DataFrame) -> DataFrame:
-        stores.append(work_dir(spark, "components"))
-        df.write.parquet(stores[-1])
-        return spark.read.parquet(stores[-1])
-
-    def drop_all_but_last() -> None:
-        while len(stores) > 1:
-            drop_work_dir(spark, stores.pop(0))
+    tables = WorkTables(edges.sparkSession, "components")
 
     def to_minimum(pairs: DataFrame) -> DataFrame:
-        low = stored(pairs.groupBy(*keys, "u").agg(F.min(F.least("u", "v")).alias("m")))
-        return pairs.join(low, [*keys, "u"])
-
-    def digest(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*keys, "u", "v"))).first())
+        lowest = F.min(F.least("u", "v"))
+        if small:
+            return pairs.withColumn("m", lowest.over(Window.partitionBy(*keys, "u")))
+        return pairs.join(tables.store(pairs.groupBy(*keys, "u").agg(lowest.alias("m"))), [*keys, "u"])
+
+    def all_stars(links: DataFrame) -> bool:
+        """Whether every node hangs on one centre, and no centre on another."""
+        end = lambda name, hangs: F.struct(F.col(name).alias("node"), F.lit(hangs).alias("hangs"))
+        ends = links.select(*keys, F.explode(F.array(end("u", 1), end("v", 0))).alias("e")).select(*keys, "e.*")
+        nodes = ends.groupBy(*keys, "node").agg(F.sum("hangs").alias("on"), F.min("hangs").alias("lowest"))
+        return nodes.where((F.col("on") > 1) | ((F.col("on") == 1) & (F.col("lowest") == 0))).isEmpty()
 
     # u is the larger end of every stored edge.
-    links = stored(
+    links = tables.store(
         edges.where(F.col("src") != F.col("dst"))
         .select(*keys, F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .distinct()
     )
-    before, now = None, digest(links)
-    while now != before:
+    small = links.count() <= SMALL_GRAPH
+    while not all_stars(links):
         both = links.unionByName(links.select(*keys, F.col("v").alias("u"), F.col("u").alias("v")))
-        large = stored(
+        large = (
             to_minimum(both).where(F.col("v") > F.col("u"))
             .select(*keys, F.col("v").alias("u"), F.col("m").alias("v"))
             .distinct()
         )
-        links = stored(
-            to_minimum(large)
+        links = tables.store(
+            to_minimum(large if small else tables.store(large))
             .select(*keys, F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
             .where(F.col("u") != F.col("v"))
             .distinct()
         )
-        drop_all_but_last()
-        before, now = now, digest(links)
+        tables.drop_all_but_last()
     stars = links.select(*keys, F.col("u").alias("node"), F.col("v").alias("component"))
     centres = links.select(*keys, F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return stars.unionByName(centres)
@@ -115,17 +111,10 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     by their number before they meet, so a hub is never gathered in one task: n different
     numbers need some n*n/2 links.
     """
-    spark = edges.sparkSession
-    stores: list[str] = []
-
-    def stored(df: DataFrame) -> DataFrame:
-        stores.append(work_dir(spark, "cores"))
-        df.write.parquet(stores[-1])
-        return spark.read.parquet(stores[-1])
-
+    tables = WorkTables(edges.sparkSession, "cores")
     links = edges.where(F.col("src") != F.col("dst")).select(G, F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
-    links = stored(links.select(G, F.col("e.src").alias("node"), F.col("e.dst").alias("other")).distinct())
-    numbers = stored(links.groupBy(G, "node").agg(F.count(F.lit(1)).alias("links")).select("*", F.col("links").alias("core"), F.lit(True).alias("changed")))
+    links = tables.store(links.select(G, F.col("e.src").alias("node"), F.col("e.dst").alias("other")).distinct())
+    numbers = tables.store(links.groupBy(G, "node").agg(F.count(F.lit(1)).alias("links")).select("*", F.col("links").alias("core"), F.lit(True).alias("changed")))
     while not numbers.where("changed").isEmpty():
         at_least = Window.partitionBy(G, "node").orderBy(F.desc("core"))
         supported = (
@@ -135,123 +124,49 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             .groupBy(G, "node").agg(F.max(F.least("core", "n")).alias("supported"))
         )
         lower = F.col("supported") < F.col("core")
-        numbers = stored(numbers.join(supported, [G, "node"]).select(G, "node", "links", F.least("core", "supported").alias("core"), lower.alias("changed")))
-        drop_work_dir(spark, stores.pop(-2))
-    drop_work_dir(spark, stores[0])
+        numbers = tables.store(numbers.join(supported, [G, "node"]).select(G, "node", "links", F.least("core", "supported").alias("core"), lower.alias("changed")))
+        tables.drop_all_but_last(first=1)
+    tables.drop_all_but_last()
     return numbers.drop("changed")
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_rounds: int = 300,
-    rounds_per_job: int = 10,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, rounds_per_job: int = 10) -> DataFrame:
     """Stationary weighted PageRank per search: (dataset_id, node, rank), ranks sum to 1.
 
     ``edges`` has (dataset_id, src, dst, weight) with positive weights and no
     self loops; nodes are the edge endpoints. Dangling nodes spread their rank
     evenly over all nodes of their search.
 
-    The usual round reads the previous ranks twice: once through the links and
-    once to sum the dangling mass. Chained lazily, that doubles the plan with
-    every round. Instead each search gets one extra "mass" node whose value is
-    the dangling mass of the current ranks; it is updated by the same linear
-    rule as every node (a base term plus ``damping`` times weighted in-edges),
-    so a round is one join and one aggregation over the previous state. The
-    iterates are exactly those of the standard power iteration.
+    What a node gets from dangling nodes and from the damping is the same for all nodes
+    of a search, so ranks are proportional to the solution of ``worth = 1 + damping *
+    (what in-links pass on)``. That needs no sum over dangling nodes: a round is one join
+    along the links and one aggregation, and accounts that no circle of mentions leads to
+    settle after a few rounds. Every ``rounds_per_job`` rounds the state is stored; the
+    search ends when no node's worth grew by more than the share ``tol`` since the last time.
+    Worths only grow and approach their limit by the factor ``damping`` a round, so it always ends.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
+    tables = WorkTables(edges.sparkSession, "pagerank")
     w = edges.groupBy(G, "src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out_w = w.groupBy(G, "src").agg(F.sum("w").alias("out_w"))
-    links = w.join(out_w, [G, "src"]).select(G, "src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    nodes = (
-        w.select(G, F.col("src").alias("node"))
-        .unionByName(w.select(G, F.col("dst").alias("node")))
-        .distinct()
-        .join(out_w.select(G, F.col("src").alias("node"), F.lit(True).alias("has_out")), [G, "node"], "left")
-        .select(G, "node", F.col("has_out").isNull().alias("dangling"))
-    )
-    sizes = nodes.groupBy(G).agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        F.sum(F.col("dangling").cast("double")).alias("nd"),
-    )
-    nodes = nodes.join(sizes, G).checkpoint()
-    # Share of each node's out-weight that lands on dangling nodes.
-    to_dangling = (
-        links.join(nodes.where("dangling").select(G, F.col("node").alias("dst")), [G, "dst"])
-        .groupBy(G, "src")
-        .agg(F.sum("p").alias("p"))
-    )
-    base = F.lit(1.0 - damping)
-    edge_cols = [G, "s_mass", "src", "d_mass", "dst", "p", "base"]
-    node_base = base / F.col("n")
-    mass_base = base * F.col("nd") / F.col("n")
-    ext = (
-        # links between accounts
-        links.join(sizes, G).select(
-            G, F.lit(False).alias("s_mass"), "src", F.lit(False).alias("d_mass"), "dst", "p",
-            node_base.alias("base"),
-        )
-        # the dangling mass reaches every node evenly
-        .unionByName(nodes.select(
-            G, F.lit(True).alias("s_mass"), F.lit("").alias("src"), F.lit(False).alias("d_mass"),
-            F.col("node").alias("dst"), (F.lit(1.0) / F.col("n")).alias("p"), node_base.alias("base"),
-        ))
-        # next dangling mass: links into dangling nodes ...
-        .unionByName(to_dangling.join(sizes, G).select(
-            G, F.lit(False).alias("s_mass"), "src", F.lit(True).alias("d_mass"), F.lit("").alias("dst"),
-            "p", mass_base.alias("base"),
-        ))
-        # ... plus the current mass's even share of the dangling nodes
-        .unionByName(sizes.select(
-            G, F.lit(True).alias("s_mass"), F.lit("").alias("src"), F.lit(True).alias("d_mass"),
-            F.lit("").alias("dst"), (F.col("nd") / F.col("n")).alias("p"), mass_base.alias("base"),
-        ))
-        .select(*edge_cols)
-        .checkpoint()
-    )
-    state = (
-        nodes.select(G, F.lit(False).alias("mass"), "node", (F.lit(1.0) / F.col("n")).alias("rank"))
-        .unionByName(sizes.select(
-            G, F.lit(True).alias("mass"), F.lit("").alias("node"), (F.col("nd") / F.col("n")).alias("rank"),
-        ))
-        .checkpoint()
-    )
-    done = 0
-    while done < max_rounds:
-        for _ in range(rounds_per_job - 1):
-            state = _pagerank_round(state, ext, damping)
-        last = _pagerank_round(state, ext, damping)
-        # Store the new state with its change from the round before, so the
-        # convergence test reads one stored table without another join.
-        stored = (
-            last.join(state.withColumnRenamed("rank", "prev"), [G, "mass", "node"])
-            .select(G, "mass", "node", "rank", F.abs(F.col("rank") - F.col("prev")).alias("diff"))
-            .checkpoint()
-        )
-        done += rounds_per_job
-        delta = stored.agg(F.max("diff").alias("d")).first()["d"]
-        state = stored.select(G, "mass", "node", "rank")
-        if delta is None or delta < tol:
-            return state.where(~F.col("mass")).select(G, "node", "rank")
-    raise NotConverged(f"pagerank did not reach tolerance {tol} in {max_rounds} rounds")
-
-
-def _pagerank_round(state: DataFrame, ext: DataFrame, damping: float) -> DataFrame:
-    src = state.select(G, F.col("mass").alias("s_mass"), F.col("node").alias("src"), "rank")
-    return (
-        ext.join(src, [G, "s_mass", "src"])
-        .groupBy(G, "d_mass", "dst")
-        .agg(F.sum(F.col("rank") * F.col("p")).alias("c"), F.max("base").alias("base"))
-        .select(
-            G,
-            F.col("d_mass").alias("mass"),
-            F.col("dst").alias("node"),
-            (F.col("base") + F.lit(damping) * F.col("c")).alias("rank"),
-        )
-    )
+    share = F.lit(damping) * F.col("w") / F.col("out_w")
+    links = tables.store(w.join(out_w, [G, "src"]).select(G, "src", "dst", share.alias("share")))
+    nodes = links.select(G, F.explode(F.array("src", "dst")).alias("node")).distinct()
+    ones = tables.store(nodes.withColumn("worth", F.lit(1.0)))
+    worth, settled = ones, False
+    while not settled:
+        before = worth.withColumnRenamed("worth", "before")
+        for _ in range(rounds_per_job):
+            passed = links.join(worth.withColumnRenamed("node", "src"), [G, "src"]).select(
+                G, F.col("dst").alias("node"), (F.col("share") * F.col("worth")).alias("worth")
+            )
+            worth = ones.unionByName(passed).groupBy(G, "node").agg(F.sum("worth").alias("worth"))
+        worth = tables.store(worth)
+        grown = F.col("worth") - F.col("before") > tol * F.col("worth")
+        settled = worth.join(before, [G, "node"]).where(grown).isEmpty()
+        tables.drop_all_but_last(first=2)
+    tables.drop_all_but_last()
+    totals = worth.groupBy(G).agg(F.sum("worth").alias("total"))
+    return worth.join(totals, G).select(G, "node", (F.col("worth") / F.col("total")).alias("rank"))
 
 
 def _majority(votes: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from postlens.functions.expressions import parse_post_time
 from postlens.operators.entities import HASHTAG_INDEX_SQL, author, hashtag_index
 from postlens.operators.oracle import ulower
-from postlens.operators.ordering import lines
+from postlens.operators.ordering import lines, top_n
+from postlens.session import ensure_checkpoint_dir
 
 # Two reposts of one original within this many seconds count as coordinated.
 REPOST_WINDOW = 3600
@@ -94,7 +95,13 @@ def coordinated_reposts(posts: DataFrame, window: int = REPOST_WINDOW, min_share
     Reposts meet in cells of time as wide as the window, each reaching into the
     cells beside its own. Accounts with fewer reposted originals than
     ``min_shared`` cannot qualify and leave before the join.
+
+    A viral original would pair all accounts that reposted it. But of ``min_shared``
+    shared originals at least one is outside the ``min_shared - 1`` most reposted ones
+    of the search, so pairs are found without those, which are then looked up for the
+    found pairs alone.
     """
+    ensure_checkpoint_dir(posts.sparkSession)
     reposts = (
         _reposts(posts, F.lower(author()).alias("account"))
         .where(F.col("account").isNotNull() & F.col("at").isNotNull())
@@ -107,19 +114,38 @@ def coordinated_reposts(posts: DataFrame, window: int = REPOST_WINDOW, min_share
         .where(F.col("n") >= min_shared)
     )
     width = max(1, window)
-    reposts = reposts.join(active, ["dataset_id", "account"], "left_semi").withColumn("cell", F.floor(F.col("at") / width))
-    others = reposts.select(
-        "dataset_id", "original_id", F.col("account").alias("account_b"), F.col("at").alias("at_b"),
-        F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)).alias("cell"),
+    reposts = (
+        reposts.join(active, ["dataset_id", "account"], "left_semi")
+        .withColumn("cell", F.floor(F.col("at") / width))
+        .checkpoint()
     )
+    original = ["dataset_id", "original_id"]
+    sizes = reposts.groupBy(*original).agg(F.count(F.lit(1)).alias("n"))
+    viral = top_n(sizes, min_shared - 1, [F.desc("n"), F.col("original_id")]).select(*original)
+    pair = ["dataset_id", "account_a", "account_b"]
+
+    def shared(rows: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+        """(*pair, shared): originals among ``rows`` that two accounts, or the given pairs, share."""
+        first = rows.withColumnRenamed("account", "account_a")
+        second = rows.select(
+            *original, F.col("account").alias("account_b"), F.col("at").alias("at_b"),
+            F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1)).alias("cell"),
+        )
+        on = [*original, "cell"]
+        if pairs is not None:
+            first, on = first.join(pairs.select(*pair), ["dataset_id", "account_a"]), [*on, "account_b"]
+        return (
+            first.join(second, on)
+            .where((F.col("account_a") < F.col("account_b")) & (F.abs(F.col("at") - F.col("at_b")) <= window))
+            .select(*pair, "original_id").distinct()
+            .groupBy(*pair).agg(F.count(F.lit(1)).alias("shared"))
+        )
+
+    found = shared(reposts.join(viral, original, "left_anti")).checkpoint()
+    more = shared(reposts.join(viral, original, "left_semi"), found)
     return (
-        reposts.withColumnRenamed("account", "account_a")
-        .join(others, ["dataset_id", "original_id", "cell"])
-        .where((F.col("account_a") < F.col("account_b")) & (F.abs(F.col("at") - F.col("at_b")) <= window))
-        .select("dataset_id", "account_a", "account_b", "original_id")
-        .distinct()
-        .groupBy("dataset_id", "account_a", "account_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
+        found.unionByName(more)
+        .groupBy(*pair).agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 

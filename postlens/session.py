@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these jobs: UTC rendering of catalog times, adaptive
 # execution for skewed searches, and Arrow for the few Python stages.
@@ -39,6 +42,10 @@ def get_session(master: str | None = None, app_name: str = "postlens", **conf: s
     return builder.getOrCreate()
 
 
+# Work folders named inside the innermost ``dropping_work_dirs`` block.
+_named_in_block: ContextVar[list[str] | None] = ContextVar("named_in_block", default=None)
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -56,7 +63,11 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run."""
-    return f"{_checkpoint_root(spark)}/postlens/{purpose}/{uuid.uuid4().hex}"
+    path = f"{_checkpoint_root(spark)}/postlens/{purpose}/{uuid.uuid4().hex}"
+    named = _named_in_block.get()
+    if named is not None:
+        named.append(path)
+    return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -71,6 +82,41 @@ def drop_work_dir(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def dropping_work_dirs(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every folder that ``work_dir`` named inside it.
+
+    For jobs that write their result elsewhere before the block ends: tables that are
+    still to be read lazily must not lie in these folders.
+    """
+    named: list[str] = []
+    token = _named_in_block.set(named)
+    try:
+        yield
+    finally:
+        _named_in_block.reset(token)
+        for path in named:
+            drop_work_dir(spark, path)
+
+
+class WorkTables:
+    """Tables that a job of many rounds stores under the shared work folder and removes after use."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose, self.paths = spark, purpose, []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Write a table and read it back, so that a lost executor repeats one step at most."""
+        self.paths.append(work_dir(self.spark, self.purpose))
+        df.write.parquet(self.paths[-1])
+        return self.spark.read.parquet(self.paths[-1])
+
+    def drop_all_but_last(self, first: int = 0) -> None:
+        """Remove the stored tables, save the ``first`` ones and the newest."""
+        while len(self.paths) > first + 1:
+            drop_work_dir(self.spark, self.paths.pop(first))
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return the shared root."""
     return _checkpoint_root(spark)
