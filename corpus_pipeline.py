@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.llm import decontaminate, mixing, secrets, simhash, toxicity
-from postlens.session import work_dir
+from postlens.session import drop_work_dir, dropping_work_dirs, work_dir
 from postlens.sources.tables import read_table
 
 
@@ -51,9 +51,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored documents."""
-    docs, folder = read_table(spark, sf_dir, "documents"), work_dir(spark, "corpus")
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+    """Apply all stages to the stored documents.
+
+    What a stage stored for itself, and the output of the stage before, are removed
+    once its own output is written.
+    """
+    docs, before = read_table(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        folder = work_dir(spark, "corpus")
+        with dropping_work_dirs(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        if before:
+            drop_work_dir(spark, before)
+        docs, before = spark.read.parquet(folder), folder
     return docs
