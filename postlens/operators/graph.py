@@ -25,9 +25,9 @@ from postlens.session import WorkTables, ensure_checkpoint_dir
 G = "dataset_id"
 
 
-# Up to this many links, a round of the component search is one job with windows
-# over each node's links; beyond it, a hot node's links are spread over tasks.
-SMALL_GRAPH = 1_000_000
+# Up to this many links, the component search broadcasts the smallest neighbour of
+# each node; beyond it, those are stored and joined by a shuffle.
+SMALL_GRAPH = 200_000
 
 
 def star_components(edges: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -50,10 +50,8 @@ def star_components(edges: DataFrame, group_cols: tuple[str, ...] = ()) -> DataF
     tables = WorkTables(edges.sparkSession, "components")
 
     def to_minimum(pairs: DataFrame) -> DataFrame:
-        lowest = F.min(F.least("u", "v"))
-        if small:
-            return pairs.withColumn("m", lowest.over(Window.partitionBy(*keys, "u")))
-        return pairs.join(tables.store(pairs.groupBy(*keys, "u").agg(lowest.alias("m"))), [*keys, "u"])
+        low = pairs.groupBy(*keys, "u").agg(F.min(F.least("u", "v")).alias("m"))
+        return pairs.join(F.broadcast(low) if small else tables.store(low), [*keys, "u"])
 
     def all_stars(links: DataFrame) -> bool:
         """Whether every node hangs on one centre, and no centre on another."""
