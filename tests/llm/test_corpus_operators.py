@@ -127,6 +127,14 @@ def test_repeated_passages_equal_brute_force(spark):
         assert got[k]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_a_passage_below_the_size_stays_in_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK", 4)  # the passage's runs fill several blocks
+    unique = [hashlib.sha256(b"%d" % k).hexdigest() for k in range(40)]
+    texts = [unique[k] + " always with the same few words " + unique[20 + k] for k in range(20)]
+    removed = repeats.remove_repeats(documents(spark, texts), 40).select("n_removed").distinct().collect()
+    assert [r[0] for r in removed] == [0]
+
+
 def test_suffix_array_sorts_all_suffixes():
     r = np.random.default_rng(0)
     for k in range(200):
