@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from postlens.operators import graph, interactions
+from postlens.operators import graph, interactions, similarity
 from postlens.session import dropping_work_dirs, path_exists, work_dir
 from posts_builder import post, posts_df
 
@@ -69,3 +69,11 @@ def test_folders_of_a_block_are_removed_and_others_stay(spark):
         spark.range(3).write.parquet(inside)
         work_dir(spark, "test")  # named, never written
     assert path_exists(spark, kept) and not path_exists(spark, inside)
+
+
+def test_photo_bands_are_not_broadcast(spark, tmp_path):
+    rows = [(1, f"{k}.png", k, k, k) for k in range(9)]
+    path = str(tmp_path / "fingerprints")
+    spark.createDataFrame(rows, "dataset_id long, file string, ahash long, dhash long, phash long").write.parquet(path)
+    plan = similarity.approx_image_matches(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [dataset_id" in plan and not [x for x in plan.splitlines() if "BroadcastHashJoin" in x and "band" in x]
