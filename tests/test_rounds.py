@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from postlens.operators import graph, interactions, similarity
-from postlens.session import dropping_work_dirs, path_exists, work_dir
+from postlens.session import WorkTables, dropping_work_dirs, path_exists, work_dir
 from posts_builder import post, posts_df
 
 
@@ -71,6 +71,20 @@ def test_folders_of_a_block_are_removed_and_others_stay(spark):
     assert path_exists(spark, kept) and not path_exists(spark, inside)
 
 
+@pytest.mark.parametrize("job", [graph.core_numbers])
+def test_rounds_bring_no_table_to_the_driver(spark, monkeypatch, job):
+    plans, store = [], WorkTables.store
+
+    def noted(tables, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(tables, df)
+
+    monkeypatch.setattr(WorkTables, "store", noted)
+    edges = [(1, a, b, 1) for a, b in (("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"))]
+    job(spark.createDataFrame(edges, "dataset_id long, src string, dst string, weight long"))
+    assert len(plans) > 2 and not any("BroadcastHashJoin" in plan for plan in plans[2:])
+
+
 def test_photo_bands_are_not_broadcast(spark, tmp_path):
     rows = [(1, f"{k}.png", k, k, k) for k in range(9)]
     path = str(tmp_path / "fingerprints")
