@@ -71,7 +71,7 @@ def test_folders_of_a_block_are_removed_and_others_stay(spark):
     assert path_exists(spark, kept) and not path_exists(spark, inside)
 
 
-@pytest.mark.parametrize("job", [graph.core_numbers])
+@pytest.mark.parametrize("job", [graph.core_numbers, graph.pagerank])
 def test_rounds_bring_no_table_to_the_driver(spark, monkeypatch, job):
     plans, store = [], WorkTables.store
 
