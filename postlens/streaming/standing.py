@@ -1,10 +1,10 @@
 """Standing searches: every saved search's dataset, kept current while posts arrive.
 
-The stream's state holds, for each search and post, which of the search's terms the post
-has matched so far, since its rows may arrive in different batches. A search that matches
-a large share of all posts is thereby spread over all tasks.
+The stream's state holds, for each post, which terms of any search it has matched so far,
+since its rows may arrive in different batches. It grows with the posts, however many
+searches share a term.
 
-A post that has matched all terms joins its search's dataset, which keeps the newest posts
+A post that has matched all terms of a search joins its dataset, which keeps the newest posts
 up to the search's count. Each batch publishes all datasets as one snapshot, made from the
 snapshot before it. Two snapshots take turns, so a batch repeated after a stop finds the
 one it started from, and storage does not grow with the batches.
@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.operators.search import newest_matches, search_tokens, token_hits
-from postlens.session import ensure_checkpoint_dir, path_exists
+from postlens.operators.search import find_newest, newest_matches, post_terms, search_tokens
+from postlens.session import dropping_work_dirs, ensure_checkpoint_dir, path_exists
 from postlens.streaming.streams import run_batches, use_rocksdb_state
 
 LAYOUT = "search_id long, rank long, post_id long, batch long"
@@ -42,15 +42,13 @@ def run_standing_searches(posts: DataFrame, searches: DataFrame, out: str) -> Da
     spark = searches.sparkSession
     ensure_checkpoint_dir(spark)
     use_rocksdb_state(spark)
-    tokens = search_tokens(searches)
-    wanted = tokens.groupBy("search_id").agg(F.count(F.lit(1)).alias("n_tokens"))
-    matched = token_hits(posts, tokens).groupBy("search_id", "post_id").agg(F.collect_set(F.struct("kind", "value")).alias("matched"))
+    matched = post_terms(posts, search_tokens(searches))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        whole = batch.join(wanted, "search_id").where(F.size("matched") == F.col("n_tokens"))
-        known = read_snapshot(spark, out, batch_id).select("search_id", "post_id")
-        datasets = newest_matches(known.unionByName(whole.select("search_id", "post_id")).distinct(), searches)
-        datasets.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/datasets/turn={batch_id % 2}")
+        with dropping_work_dirs(spark):
+            known = read_snapshot(spark, out, batch_id).select("search_id", "post_id")
+            datasets = newest_matches(known.unionByName(find_newest(batch, searches)).distinct(), searches)
+            datasets.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{out}/datasets/turn={batch_id % 2}")
 
     run_batches(matched, "update", publish, f"{out}/checkpoint")
     return read_snapshot(spark, out)
